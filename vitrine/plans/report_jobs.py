@@ -14,18 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import reports as R
+from vitrine.plans.sql_text import strip as _strip
 from vitrine.session import materialize, read_table, run_dir
 from vitrine.sources.text_files import write_report
 
 FLAT_TABLE = "warehouse_products"
 
-# Unicode white-space characters, as a character class for SQL engines whose \s is ASCII only.
-WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-
-
-def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
-
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FLAT_TABLE)

@@ -54,7 +54,8 @@ def write_report(
     text reads back unchanged.  `partition_by` writes one sub-folder per value.
     """
     writer = df.write.mode("overwrite").option("header", header).option("sep", sep)
-    writer = writer.option("quoteAll", False).option("escape", '"')
+    writer = writer.option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+    writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -83,6 +84,8 @@ def read_report(
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     first = names[0]
@@ -96,9 +99,9 @@ def read_report(
 
 def write_flat_tsv(flat: DataFrame, path: str) -> None:
     """Write the flat product table as headerless tab text in its fixed 17-column order."""
-    flat.select(*[n for n, _ in FLAT_COLUMNS]).write.mode("overwrite").option("sep", "\t").option(
-        "header", False
-    ).csv(path)
+    writer = flat.select(*[n for n, _ in FLAT_COLUMNS]).write.mode("overwrite").option("sep", "\t")
+    writer = writer.option("header", False).option("ignoreLeadingWhiteSpace", False)
+    writer.option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_flat_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +109,8 @@ def read_flat_tsv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(FLAT_SCHEMA)
         .option("sep", "\t")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("header", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -125,6 +130,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -132,15 +139,27 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+# Read-side null marker that never occurs in data: unquoted empty fields read as null,
+# quoted empty fields ("") read as ''.
+_NULL_MARKER = "\u0001null\u0001"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty: bool = True) -> DataFrame:
     """Read UTF-8 CSV with a header, doubled-quote escaping and multi-line fields.
 
     A byte-order mark at the start of a file is never part of the data: the
-    header line it prefixes is skipped.
+    header line it prefixes is skipped.  With `keep_empty`, a quoted empty
+    field reads as '' and only an unquoted empty field as null, so text
+    written by `write_csv` reads back unchanged.
     """
+    reader = spark.read
+    if keep_empty:
+        reader = reader.option("nullValue", _NULL_MARKER)
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
