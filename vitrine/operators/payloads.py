@@ -142,8 +142,17 @@ def enrich_detail(pages: DataFrame, details: DataFrame, feed: str = "a_deep") ->
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per (product_id, review_id): repeated fetches of a review page count once."""
-    return pick_per_key(reviews, ["product_id", "review_id"], F.col("created_at"))
+    """One row per (product_id, review_id): repeated fetches of a review page count once.
+
+    A review has an image when any of its copies says so.
+    """
+    keys = ["product_id", "review_id"]
+    cols = [c for c in reviews.columns if c not in keys and c != "has_image"]
+    order = F.struct("created_at", "star", "content")
+    merged = reviews.groupBy(*keys).agg(
+        F.min_by(F.struct(*cols), order).alias("_row"), F.max("has_image").alias("has_image")
+    )
+    return merged.select(*keys, *[F.col("_row")[c].alias(c) for c in cols], "has_image")
 
 
 def enrich_reviews(reviews: DataFrame, n: int = LATEST_N) -> DataFrame:
