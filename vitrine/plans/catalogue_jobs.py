@@ -7,6 +7,8 @@ jobs whose output is fixed, in SQL over views named like the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,6 +20,8 @@ from vitrine.operators.payloads import REQUIRED_FIELDS, flatten_catalog, presenc
 from vitrine.plans.sql_text import CATALOGUE, CONSOLIDATED, cleaner, lenient
 from vitrine.session import materialize, read_table, run_dir
 from vitrine.sources import lake
+from vitrine.sources.jdbc import export_table
+from vitrine.sources.jdbc import read_table as read_db_table
 from vitrine.sources.text_files import read_csv, write_csv, write_jsonl
 
 PAGES = "product_pages"
@@ -337,3 +341,18 @@ SELECT page_row_id, shop, product_id, feed, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY shop, product_id ORDER BY page_row_id) AS rn FROM product_pages)
 WHERE rn = 1
 """
+
+
+def jdbc_export(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Replace a database table with the consolidated catalogue, keyed on (shop, product_id); return it read back.
+
+    Without a `url`, the table goes to a fresh in-memory embedded database that
+    only this process sees.
+    """
+    target = url or f"jdbc:derby:memory:vitrine{uuid.uuid4().hex};create=true"
+    cons = D.consolidate_feeds(_pages(spark, tables_dir), ["shop", "product_id", "page_row_id", "name"])
+    export_table(cons, target, "CATALOGUE", D.KEY)
+    return read_db_table(spark, target, "CATALOGUE", "page_row_id").select("shop", "product_id", "page_row_id", "name")
+
+
+JDBC_EXPORT_SQL = f"SELECT shop, product_id, page_row_id, name FROM ({CONSOLIDATED})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import output_root
+from vitrine.session import run_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -36,7 +36,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the catalog database if missing, with its managed tables under `location`."""
-    where = location or f"{output_root(spark)}/warehouse/{database}.db"
+    where = location or f"{run_dir(spark, 'catalog')}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 

@@ -40,6 +40,10 @@ FLAT_COLUMNS = [
 ]
 FLAT_SCHEMA = StructType([StructField(n, t, True) for n, t in FLAT_COLUMNS])
 
+# Read-side null marker that never occurs in data: unquoted empty fields read as null,
+# quoted empty fields ("") read as ''.
+_NULL_MARKER = "\u0001null\u0001"
+
 
 def write_report(
     df: DataFrame,
@@ -105,9 +109,13 @@ def write_flat_tsv(flat: DataFrame, path: str) -> None:
 
 
 def read_flat_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless 17-column tab text; a bad number or a missing field becomes null."""
+    """Read headerless 17-column tab text; a bad number or a missing field becomes null.
+
+    A quoted empty field reads as '', an unquoted one as null.
+    """
     return (
         spark.read.schema(FLAT_SCHEMA)
+        .option("nullValue", _NULL_MARKER)
         .option("sep", "\t")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -139,11 +147,6 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     )
 
 
-# Read-side null marker that never occurs in data: unquoted empty fields read as null,
-# quoted empty fields ("") read as ''.
-_NULL_MARKER = "\u0001null\u0001"
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty: bool = True) -> DataFrame:
     """Read UTF-8 CSV with a header, doubled-quote escaping and multi-line fields.
 
