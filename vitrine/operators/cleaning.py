@@ -291,7 +291,7 @@ def staging_defaults(flat: DataFrame) -> DataFrame:
         "num_images", "price", "market_price", "discount_amount", "discount_percent",
         "has_discount", "sold_count", "stock_quantity",
     ]
-    cols = [F.col("id")]
+    cols = [F.col("id")] if "id" in flat.columns else []
     for c in flat.columns:
         if c in text:
             cols.append(strip_ws(F.coalesce(F.col(c), F.lit(UNKNOWN_TEXT))).alias(c))
