@@ -89,7 +89,7 @@ PUBLISH_COLUMNS = [
 ]
 
 
-def publish_tables(spark: SparkSession, tables_dir: str, table: str = "flat_products") -> DataFrame:
+def publish_tables(spark: SparkSession, tables_dir: str, table: str = "published_products") -> DataFrame:
     """Publish the flat table as a managed table partitioned by category_id.
 
     Only the partitions present in the new data are replaced; the partition
