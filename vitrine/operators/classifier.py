@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import fold, strip_ws
 
 HOLDOUT_MODULUS = 5
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 15
 
 
 def root_label(path="category_path") -> F.Column:
