@@ -28,7 +28,6 @@ CASES = [
     ("price_filter", J.price_filter, J.PRICE_FILTER_SQL),
     ("service_filter", J.service_filter, J.SERVICE_FILTER_SQL),
     ("repair_values", J.repair_values, J.REPAIR_VALUES_SQL),
-    ("derive_discount", J.derive_discount, J.DERIVE_DISCOUNT_SQL),
     ("staging_defaults", J.staging_defaults, J.STAGING_DEFAULTS_SQL),
     ("select_shops", J.select_shops, J.SELECT_SHOPS_SQL),
 ]
@@ -39,3 +38,18 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, job, sql):
     tables = f"{data_root()}/{scale}"
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_derive_discount_matches_python_rounding(spark, scale):
+    from tests.oracle import duck
+
+    tables = f"{data_root()}/{scale}"
+    want = {}
+    for _, r in duck(tables, J.DERIVE_DISCOUNT_PRICES_SQL).iterrows():
+        p, m = int(r["price"]), int(r["market_price"])
+        amount = max(m - p, 0)
+        pct = round(100 * amount / m, 2) if m else 0.0
+        want[int(r["page_row_id"])] = (p, m, amount, pct, 1 if amount > 0 else 0)
+    got = {r[0]: tuple(r)[1:] for r in J.derive_discount(spark, tables).collect()}
+    assert got == want

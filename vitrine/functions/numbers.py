@@ -59,6 +59,29 @@ def round_half_up(c, scale: int = 0) -> Column:
 
 
 def round_binary_half_even(c, scale: int) -> Column:
-    """Round the binary double value half to even at `scale` decimals (2.675 gives 2.67)."""
-    factor = float(10**scale)
-    return (F.bround(_col(c).cast("double") * F.lit(factor), 0) / F.lit(factor)).cast("double")
+    """Round a double half to even at `scale` decimals, judged on its exact binary value.
+
+    2.675 is stored as 2.67499999..., so it rounds to 2.67; 0.125 is exact and
+    rounds to 0.12.  Scaling by 10^scale in floating point can land exactly on
+    a tie that the stored value does not sit on (2.675 * 100 gives 267.5), so
+    such ties are settled by comparing the value's exact mantissa and exponent
+    with the tie point in decimal arithmetic.
+    """
+    x = _col(c).cast("double")
+    factor = 10**scale
+    ax = F.abs(x)
+    y = ax * F.lit(float(factor))
+    k = F.floor(y)
+    is_tie = (y - k) == F.lit(0.5)
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), ax).cast("bigint")
+    exponent = F.shiftright(bits, 52).bitwiseAND(0x7FF) - F.lit(1075)
+    mantissa = bits.bitwiseAND((1 << 52) - 1).bitwiseOR(1 << 52)
+    lhs = mantissa.cast("decimal(38,0)") * F.lit(2 * factor).cast("decimal(38,0)")
+    rhs = (F.lit(2) * k + F.lit(1)).cast("decimal(38,0)") * F.pow(F.lit(2.0), -exponent).cast("decimal(38,0)")
+    settled = (
+        F.when(lhs < rhs, k)
+        .when(lhs > rhs, k + F.lit(1))
+        .otherwise(k + F.pmod(k, F.lit(2)))
+    )
+    whole = F.when(is_tie & (exponent < 0), settled).otherwise(F.bround(y, 0))
+    return (F.signum(x) * whole / F.lit(float(factor))).cast("double")

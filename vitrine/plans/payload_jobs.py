@@ -416,15 +416,11 @@ def derive_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.derive_discount(_pages(spark, tables_dir))
 
 
-DERIVE_DISCOUNT_SQL = f"""
-WITH r AS (SELECT page_row_id, {lenient('price')} AS price, {lenient('market_price')} AS m FROM product_pages),
-s AS (SELECT page_row_id, price, coalesce(m, price) AS market_price FROM r WHERE price IS NOT NULL),
-a AS (SELECT *, greatest(market_price - price, 0) AS amount FROM s)
-SELECT page_row_id, price, market_price, amount AS discount_amount,
-       CASE WHEN market_price = 0 THEN 0.0
-            ELSE round_even(100.0::DOUBLE * amount / market_price * 100, 0) / 100 END AS discount_percent,
-       CASE WHEN amount > 0 THEN 1 ELSE 0 END AS has_discount
-FROM a
+# The prices the discount is derived from; the percent itself is checked against
+# Python's correctly rounded round(), which SQL engines do not offer for doubles.
+DERIVE_DISCOUNT_PRICES_SQL = f"""
+WITH r AS (SELECT page_row_id, {lenient('price')} AS price, {lenient('market_price')} AS m FROM product_pages)
+SELECT page_row_id, price, coalesce(m, price) AS market_price FROM r WHERE price IS NOT NULL
 """
 
 
