@@ -44,14 +44,27 @@ def sized_for_join(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
-def with_sequence_ids(df: DataFrame, order: list[str], id_col: str = "id", start: int = 1, partitions: int | None = None) -> DataFrame:
+def with_sequence_ids(
+    df: DataFrame, order: list[str] | None, id_col: str = "id", start: int = 1, partitions: int | None = None
+) -> DataFrame:
     """Add consecutive ids start, start+1, ... following `order`, computed in parallel.
 
-    The rows are range partitioned on `order` and checkpointed, so the partition
-    layout used for counting is the one the ids are taken from; only one count
-    per partition comes back to the driver.
+    With `order` None the id order is open and rows are laid out by their scan
+    position, which is unique, so even many identical rows spread evenly over
+    the partitions.
+
+    The rows are range partitioned on `order` (as many partitions as the
+    session's shuffle partitions, which a cluster sizes to its data) and
+    checkpointed, so the layout used for counting is the one the ids are taken
+    from; only one count per partition comes back to the driver.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    )
+    if order is None:
+        df = df.withColumn("_scan_pos", F.monotonically_increasing_id())
+        order = ["_scan_pos"]
     laid = materialize(
         df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id())
     )
@@ -61,13 +74,12 @@ def with_sequence_ids(df: DataFrame, order: list[str], id_col: str = "id", start
     for part, count in counts:
         offsets.append((part, total))
         total += count
-    spark = df.sparkSession
     offset_df = spark.createDataFrame(offsets or [(0, start)], "_part bigint, _offset bigint")
     within = F.col("_pos") - F.shiftleft(F.col("_part"), 33)
     return (
         laid.join(F.broadcast(offset_df), "_part")
         .withColumn(id_col, (F.col("_offset") + within).cast("bigint"))
-        .drop("_pos", "_part", "_offset")
+        .drop("_pos", "_part", "_offset", "_scan_pos")
     )
 
 
@@ -98,7 +110,7 @@ def build_fact(staged: DataFrame, dims: dict[str, DataFrame], keep: list[str] |
         dim = dims[table].select(F.col("id").alias(id_col), name_col)
         rows = rows.join(sized_for_join(dim), name_col, "inner")
     carried = [c for c in (keep or []) if c in rows.columns]
-    return with_sequence_ids(rows, ["source_id", "category_id", "brand_id", "name"], id_col="id").select(
+    return with_sequence_ids(rows, None, id_col="id").select(
         "id", *[c for c in FACT_COLUMNS if c != "id" and c in rows.columns], *carried
     )
 
