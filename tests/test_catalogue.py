@@ -20,6 +20,7 @@ CASES = [
     ("validate_clean", J.validate_clean, J.VALIDATE_CLEAN_SQL, False),
     ("field_coverage", J.field_coverage_job, J.FIELD_COVERAGE_SQL, False),
     ("table_counts", J.table_counts, J.TABLE_COUNTS_SQL, False),
+    ("price_history", J.price_history, J.PRICE_HISTORY_SQL, False),
 ]
 
 

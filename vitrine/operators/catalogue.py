@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import lenient_number
-from vitrine.operators.dedupe import consolidate_feeds
+from vitrine.operators.dedupe import consolidate_feeds, scraped_time
 
 CATALOGUE_COLUMNS = [
     "shop",
@@ -101,3 +101,31 @@ def deep_discounts(cat: DataFrame, min_percent: int = 50) -> DataFrame:
         .orderBy(F.desc_nulls_last("sold_count"), "shop", "product_id")
         .select("shop", "product_id", "name", "price", "discount_percent", "sold_count")
     )
+
+
+def price_history(pages: DataFrame) -> DataFrame:
+    """Per shop and product across all crawls: crawls, first and last price, range and distinct prices.
+
+    Crawl order is the crawl time when it carries an offset, else the landing
+    time, then the landing sequence.  Prices are read leniently; crawls without
+    a readable price count in `crawls` only.  Every column is an aggregate, so
+    a product crawled very often is reduced on the map side.
+    """
+    rows = pages.select(
+        "shop",
+        "product_id",
+        lenient_number("price").alias("price"),
+        F.struct(
+            F.coalesce(scraped_time("scraped_at"), F.col("fetched_at")).alias("t"), F.col("page_row_id")
+        ).alias("_order"),
+    )
+    priced = F.col("price").isNotNull()
+    return rows.groupBy("shop", "product_id").agg(
+        F.count(F.lit(1)).alias("crawls"),
+        F.count("price").alias("priced_crawls"),
+        F.min_by("price", F.when(priced, F.col("_order"))).alias("first_price"),
+        F.max_by("price", F.when(priced, F.col("_order"))).alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.count_distinct("price").alias("distinct_prices"),
+    )

@@ -356,3 +356,22 @@ def jdbc_export(spark: SparkSession, tables_dir: str, url: str | None = None) ->
 
 
 JDBC_EXPORT_SQL = f"SELECT shop, product_id, page_row_id, name FROM ({CONSOLIDATED})"
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and product: how its price moved across all crawls."""
+    return Q.price_history(_pages(spark, tables_dir))
+
+
+PRICE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT shop, product_id, page_row_id, {lenient('price')} AS price,
+         coalesce(CASE WHEN regexp_matches(replace(trim(scraped_at), ' ', 'T'), '{_ISO}')
+                       THEN TRY_CAST(replace(trim(scraped_at), ' ', 'T') AS TIMESTAMPTZ) END, fetched_at) AS t
+  FROM product_pages)
+SELECT shop, product_id, count(*) AS crawls, count(price) AS priced_crawls,
+       arg_min(price, (t, page_row_id)) FILTER (WHERE price IS NOT NULL) AS first_price,
+       arg_max(price, (t, page_row_id)) FILTER (WHERE price IS NOT NULL) AS last_price,
+       min(price) AS min_price, max(price) AS max_price, count(DISTINCT price) AS distinct_prices
+FROM r GROUP BY shop, product_id
+"""
