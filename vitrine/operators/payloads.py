@@ -369,11 +369,14 @@ def availability_map(df: DataFrame, fields=REQUIRED_FIELDS) -> Column:
     return F.create_map(*[x for n, c in flags for x in (F.lit(n), c)])
 
 
-def flatten_catalog(pages: DataFrame, variants: DataFrame, with_json: bool = False) -> DataFrame:
+def flatten_catalog(
+    pages: DataFrame, variants: DataFrame, with_json: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Landed rows in the export layout: list counts, pipe-joined tags, 0/1 flags.
 
     Shop B rows count their variants; a shop A listing row is its own single
-    variant.  With `with_json`, nested values are added as JSON text (null when empty).
+    variant.  With `with_json`, nested values are added as JSON text (null when
+    empty); `keep` names input columns carried along unchanged.
     """
     per_row = variants.groupBy("page_row_id").agg(F.count(F.lit(1)).alias("_variants"))
     tags = split_tags("tags")
@@ -395,4 +398,6 @@ def flatten_catalog(pages: DataFrame, variants: DataFrame, with_json: bool = Fal
             F.when(F.size(F.coalesce("images", F.array())) > 0, F.to_json("images")).alias("images_json"),
             F.when(F.col("deal").isNotNull(), F.to_json("deal")).alias("deal_json"),
         ]
+    taken = {"page_row_id", "num_images", "num_variants", "tags", "available", "has_deal"}
+    cols += [c for c in (keep or []) if c not in taken]
     return out.select(*cols)

@@ -42,11 +42,11 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consolidated_export(pages: DataFrame, variants: DataFrame | None = None) -> DataFrame:
     """Consolidated catalogue in the flat export layout (scalar columns plus list counts)."""
     cons = D.consolidate_feeds(pages, EXPORT_COLUMNS)
-    out = cons.withColumn("num_images", C.image_count("images"))
-    if variants is not None:
-        flat = flatten_catalog(cons, variants, with_json=True).drop("num_images")
-        out = out.drop("tags", "available").join(flat, "page_row_id")
-    return out
+    if variants is None:
+        return cons.withColumn("num_images", C.image_count("images"))
+    return flatten_catalog(cons, variants, with_json=True, keep=EXPORT_COLUMNS).withColumn(
+        "num_images", F.col("num_images").cast("bigint")
+    )
 
 
 def consolidate_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
