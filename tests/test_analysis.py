@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import pandas as pd
+
 import pytest
 
 from tests.conftest import data_root
@@ -139,3 +141,30 @@ def test_classifier_held_out_accuracy(spark, scratch):
     labelled = J.category_classifier(spark, tables, model_dir=scratch + "/model")
     assert labelled.count() == pages.count()
     assert labelled.where(F.col("predicted_root").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cross_shop_price_match(spark, scale):
+    from vitrine.plans.sql_text import lenient
+
+    tables = f"{data_root()}/{scale}"
+    comps = {(r["shop"], r["product_id"]): r["component"] for r in J.product_match_components(spark, tables).collect()}
+    prices = duck(tables, f"SELECT shop, product_id, {lenient('price')} AS price FROM ({CONSOLIDATED})")
+    groups = {}
+    for _, r in prices.iterrows():
+        g = groups.setdefault(comps[(r["shop"], r["product_id"])], {"shop_a": [], "shop_b": []})
+        if r["shop"] in g:
+            price = None if pd.isna(r["price"]) else int(r["price"])
+            g[r["shop"]].append(price)
+    want = {}
+    for comp, g in groups.items():
+        if g["shop_a"] and g["shop_b"]:
+            a = min((p for p in g["shop_a"] if p is not None), default=None)
+            b = min((p for p in g["shop_b"] if p is not None), default=None)
+            cheaper = None if a is None or b is None else "shop_a" if a < b else "shop_b" if b < a else "same"
+            want[comp] = (len(g["shop_a"]), len(g["shop_b"]), a, b, cheaper)
+    got = {
+        r["component"]: (r["products_shop_a"], r["products_shop_b"], r["min_price_shop_a"], r["min_price_shop_b"], r["cheaper_shop"])
+        for r in J.cross_shop_price_match(spark, tables).collect()
+    }
+    assert got == want

@@ -116,3 +116,25 @@ def category_tree_paths(tree: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         F.col("depth").cast("int").alias("depth"),
         F.array_join(F.reverse("labels"), " / ").alias("path"),
     )
+
+
+def cross_shop_price_match(cons: DataFrame, shops=("shop_a", "shop_b")) -> DataFrame:
+    """Matched product groups present in both shops, with each shop's lowest price and the cheaper shop.
+
+    Input: one consolidated row per (shop, product_id) with sku, name and a
+    numeric price.  Groups come from `product_match_components`; only groups
+    holding products of both shops are returned.
+    """
+    shop_a, shop_b = shops
+    groups = product_match_components(cons).join(cons.select("shop", "product_id", "price"), ["shop", "product_id"])
+    in_a, in_b = F.col("shop") == shop_a, F.col("shop") == shop_b
+    per_group = groups.groupBy("component").agg(
+        F.max("size").alias("size"),
+        F.count_if(in_a).alias(f"products_{shop_a}"),
+        F.count_if(in_b).alias(f"products_{shop_b}"),
+        F.min(F.when(in_a, F.col("price"))).alias(f"min_price_{shop_a}"),
+        F.min(F.when(in_b, F.col("price"))).alias(f"min_price_{shop_b}"),
+    ).where((F.col(f"products_{shop_a}") > 0) & (F.col(f"products_{shop_b}") > 0))
+    pa, pb = F.col(f"min_price_{shop_a}"), F.col(f"min_price_{shop_b}")
+    cheaper = F.when(pa.isNull() | pb.isNull(), F.lit(None).cast("string")).when(pa < pb, shop_a).when(pb < pa, shop_b).otherwise("same")
+    return per_group.select("*", cheaper.alias("cheaper_shop"), F.abs(pa - pb).alias("price_gap"))
