@@ -21,18 +21,28 @@ def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
 
     The landed row ids are kept beside the records as a small Parquet key
     index, so a resumed landing checks keys without re-reading the JSON.
+    Each landing writes one batch folder of records and one of keys.
     Returns the number of records appended.
     """
     keys_path = f"{store}/keys"
     new = records
     if _exists(spark, keys_path):
-        new = records.join(spark.read.parquet(keys_path), "page_row_id", "left_anti")
+        landed = spark.read.option("recursiveFileLookup", True).parquet(keys_path)
+        new = records.join(landed, "page_row_id", "left_anti")
     new = materialize(new)
-    n = new.count()
-    if n:
-        new.write.mode("append").json(f"{store}/records")
-        new.select("page_row_id").write.mode("append").parquet(keys_path)
-    return n
+    stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("page_row_id").alias("lo"), F.max("page_row_id").alias("hi")).first()
+    if stats["n"]:
+        # The batch folder is named by its content, so a run interrupted between the two
+        # writes lands the same rows into the same folders again instead of duplicating them.
+        batch = f"batch={stats['lo']}-{stats['hi']}-{stats['n']}"
+        new.write.mode("overwrite").json(f"{store}/records/{batch}")
+        new.select("page_row_id").write.mode("overwrite").parquet(f"{keys_path}/{batch}")
+    return stats["n"]
+
+
+def read_landed(spark: SparkSession, store: str, schema) -> DataFrame:
+    """All records landed in a store, across its batch folders."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).json(f"{store}/records")
 
 
 def land_shop_a_catalog(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -45,7 +55,7 @@ def land_shop_a_catalog(spark: SparkSession, tables_dir: str, store: str | None
     )
     target = store or run_dir(spark, "land_shop_a_catalog")
     land_records(spark, records, target)
-    return spark.read.schema(records.schema).json(f"{target}/records")
+    return read_landed(spark, target, records.schema)
 
 
 def land_shop_b_catalog(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -55,7 +65,7 @@ def land_shop_b_catalog(spark: SparkSession, tables_dir: str, store: str | None
     )
     target = store or run_dir(spark, "land_shop_b_catalog")
     land_records(spark, records, target)
-    return spark.read.schema(records.schema).json(f"{target}/records")
+    return read_landed(spark, target, records.schema)
 
 
 def clean_to_staged(clean: DataFrame) -> DataFrame:
