@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, MapType
 from vitrine.functions.numbers import digits_number, whole_number
 from vitrine.functions.pricing import has_voucher, offer_discount
 from vitrine.functions.text import scraper_text, split_tags, strip_ws
-from vitrine.functions.urls import absolute_url, absolute_urls
+from vitrine.functions.urls import absolute_url
 from vitrine.operators.dedupe import pick_per_key
 
 SHOP_A = "shop_a"

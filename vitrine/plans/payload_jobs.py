@@ -8,7 +8,6 @@ state each fixed result in SQL over views named like the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import digits_number, lenient_number
 from vitrine.functions.pricing import has_voucher, offer_discount
