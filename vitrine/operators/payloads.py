@@ -4,8 +4,8 @@ Shop A lands listing rows plus per-product detail, review and comment
 responses; shop B lands storefront rows with their variants.  Each mapping
 below is a projection, a join on the product id or a per-product aggregate,
 so the whole landing runs as one distributed plan.  Per-product "latest n"
-lists use a salted two-step top-k, so a product with a huge review history
-never lands whole in one task.
+lists are a top-k that Spark cuts down per input partition before the
+shuffle, so a product with a huge review history never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ SHOP_B = "shop_b"
 LATEST_N = 5
 REVIEW_TEXT_MAX = 500
 REPLY_TEXT_MAX = 300
-TOP_K_SALTS = 32
 
 # The fourteen product fields a complete record should carry, in report order.
 REQUIRED_FIELDS = [
@@ -53,18 +52,15 @@ def _cut(text: Column, n: int) -> Column:
     return F.substring(scraper_text(text, max_len=None), 1, n)
 
 
-def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int, salt_by: str) -> DataFrame:
-    """The first k rows per key under `order`, as a column `_rank` (1-based).
+def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first k rows per key under `order`, ranked in a column `_rank` (1-based).
 
-    Step one ranks within (key, salt) groups, salted by `salt_by`, so one key's
-    rows are spread over many tasks; step two re-ranks the at most k x salts
-    survivors per key.
+    Spark plans `row_number() <= k` with a partial group limit before the
+    exchange, so each input partition sends at most k rows per key: a product
+    with a huge history is cut down on the map side, not in one task.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(TOP_K_SALTS)))
-    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    return first.withColumn("_rank", F.row_number().over(w2)).where(F.col("_rank") <= k).drop("_r", "_salt")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
 
 def map_listing(pages: DataFrame, shop: str = SHOP_A) -> DataFrame:
@@ -175,7 +171,7 @@ def enrich_reviews(reviews: DataFrame, n: int = LATEST_N) -> DataFrame:
 def latest_reviews(unique: DataFrame, n: int = LATEST_N) -> DataFrame:
     """The n newest reviews per product (newest first, then smaller review id) as a list of structs."""
     top = top_k_per_key(
-        unique, ["product_id"], [F.desc("created_at"), F.asc("review_id")], n, salt_by="review_id"
+        unique, ["product_id"], [F.desc("created_at"), F.asc("review_id")], n
     )
     item = F.struct(
         F.col("_rank").alias("rank"),
@@ -196,7 +192,7 @@ def enrich_comments(comments: DataFrame, n: int = LATEST_N) -> DataFrame:
     """Per product: comment count, the n newest threads and their non-empty replies."""
     counts = comments.groupBy("product_id").agg(F.count(F.lit(1)).alias("comments_total"))
     top = top_k_per_key(
-        comments, ["product_id"], [F.desc("created_at"), F.asc("comment_id")], n, salt_by="comment_id"
+        comments, ["product_id"], [F.desc("created_at"), F.asc("comment_id")], n
     )
     replies = F.filter(F.coalesce(F.col("replies"), F.array().cast("array<string>")), lambda r: strip_ws(r) != "")
     item = F.struct(
