@@ -218,11 +218,10 @@ def bcg_matrix(flat: DataFrame) -> DataFrame:
     global aggregate used as a scalar subquery, so no row is shuffled for them.
     """
     rows = flat.where(F.col("sold_count").isNotNull() & F.col("discount_percent").isNotNull())
-    means = rows.agg(F.avg("sold_count").alias("s"), F.avg("discount_percent").alias("d"))
-    mean_sold = means.select("s").scalar()
-    mean_disc = means.select("d").scalar()
-    high_sold = F.col("sold_count") >= mean_sold
-    low_disc = F.col("discount_percent") < mean_disc
+    means = rows.agg(F.struct(F.avg("sold_count").alias("s"), F.avg("discount_percent").alias("d")).alias("m"))
+    rows = rows.withColumn("_means", means.scalar())
+    high_sold = F.col("sold_count") >= F.col("_means.s")
+    low_disc = F.col("discount_percent") < F.col("_means.d")
     group = (
         F.when(high_sold & low_disc, "star")
         .when(high_sold, "cash_cow")
