@@ -132,3 +132,18 @@ def test_category_rules(spark):
     assert got == [
         "Chăm Sóc Da Mặt", "Nước Hoa", "Chăm Sóc Tóc Và Da Đầu", "Khác", "Trang Điểm", None, None,
     ]
+
+
+def test_jsonl_reader_tolerates_damage_and_missing_paths(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from vitrine.sources.text_files import read_jsonl
+
+    schema = StructType([StructField("page_row_id", LongType()), StructField("name", StringType())])
+    folder = scratch + "/landed"
+    # Made-up damaged landing file for the test: a blank line and a record cut off mid-way.
+    lines = ['{"page_row_id": 1, "name": "a"}', "", '{"page_row_id": 2, "na', '{"page_row_id": 3, "name": null}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    got = read_jsonl(spark, [folder, scratch + "/missing"], schema)
+    assert sorted((r.page_row_id, r.name) for r in got.collect()) == [(1, "a"), (3, None)]
+    assert read_jsonl(spark, scratch + "/missing", schema).count() == 0

@@ -183,12 +183,15 @@ def read_jsonl(spark: SparkSession, paths, schema: StructType) -> DataFrame:
     Blank and malformed lines are skipped and missing paths are ignored; the
     name of the file each row came from is kept as `file_name`.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = _existing(spark, [paths] if isinstance(paths, str) else list(paths))
+    if not paths:
+        empty = StructType([*schema.fields, StructField("file_name", StringType(), True)])
+        return spark.createDataFrame([], empty)
     return (
         spark.read.schema(schema)
         .option("mode", "DROPMALFORMED")
         .option("ignoreMissingFiles", True)
-        .json(_existing(spark, paths))
+        .json(paths)
         .withColumn("file_name", F.col("_metadata.file_name"))
     )
 
