@@ -42,8 +42,7 @@ def _classify(text):
 
 
 def _harmonize(shop, path, product_type, crawl_name):
-    root = WS.sub("", _collapse(path).split("/")[0]) if False else _collapse(path).split("/")[0].strip()
-    root = re.sub(r"^[\s ]+|[\s ]+$", "", root)
+    root = _collapse(path).split("/")[0].strip()
     if _collapse(shop) == "shop_a":
         return K.SHOP_A_CATEGORY_MAP.get(root, root or K.OTHER)
     by_type = _classify(product_type)
