@@ -50,10 +50,18 @@ def run_catalog_ingest(
     schema: StructType,
     store_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every landed file not yet ingested, then stop; returns the store content."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+    """Process every landed file not yet ingested, then stop; returns the store content.
+
+    Files are taken oldest first.  Rows of one key must land in sequence order
+    across files taken in different micro-batches, so by default each run takes
+    everything that has landed in one micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store_path))
         .option("checkpointLocation", checkpoint_path)
