@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,7 @@ def clean_to_staged(clean: DataFrame) -> DataFrame:
     )
 
 
+REPORT_THREADS = 4
 REPORTS = {
     "oos_rate": (R.oos_rate, True, ","),
     "price_elasticity": (R.price_elasticity, True, ","),
@@ -130,10 +133,16 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     lake.write_parquet(flat, f"{out}/flat_products", partition_by="category_id")
     write_flat_tsv(flat, f"{out}/flat_products_tsv")
     counts["flat_products"] = flat.count()
-    for name, (report, header, sep) in REPORTS.items():
+    def publish(name: str) -> tuple[str, int]:
+        report, header, sep = REPORTS[name]
         result = materialize(report(flat))
         write_report(result, f"{out}/reports/{name}", header=header, sep=sep)
-        counts[name] = result.count()
+        return name, result.count()
+
+    # The reports only read the checkpointed flat table; submitting them together keeps
+    # the cluster busy instead of running one small aggregate after another.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        counts.update(dict(pool.map(publish, REPORTS)))
     bcg = materialize(R.bcg_matrix(flat))
     write_report(bcg, f"{out}/reports/bcg_matrix", header=False, sep="\t", partition_by="bcg_group")
     counts["bcg_matrix"] = bcg.count()
