@@ -21,6 +21,7 @@ CASES = [
     ("field_coverage", J.field_coverage_job, J.FIELD_COVERAGE_SQL, False),
     ("table_counts", J.table_counts, J.TABLE_COUNTS_SQL, False),
     ("price_history", J.price_history, J.PRICE_HISTORY_SQL, False),
+    ("review_star_trend", J.review_star_trend, J.REVIEW_STAR_TREND_SQL, False),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import lenient_number
 from vitrine.operators.dedupe import consolidate_feeds, scraped_time
+from vitrine.operators.payloads import distinct_reviews
 
 CATALOGUE_COLUMNS = [
     "shop",
@@ -129,3 +130,20 @@ def price_history(pages: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.count_distinct("price").alias("distinct_prices"),
     )
+
+
+def review_star_trend(reviews: DataFrame) -> DataFrame:
+    """Per product and calendar month (UTC) of review time: distinct reviews, mean star, reviews with images.
+
+    Repeated fetches of a review count once; stars outside 1-5 are left out of
+    the mean but counted as reviews.
+    """
+    unique = distinct_reviews(reviews)
+    utc_day = F.date_from_unix_date(F.floor(F.col("created_at") / F.lit(86400)).cast("int"))
+    month = F.date_format(utc_day, "yyyy-MM")
+    star = F.when(F.col("star").between(1, 5), F.col("star"))
+    return unique.groupBy("product_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(star).alias("avg_star"),
+        F.count_if(F.col("has_image")).alias("with_image"),
+    )

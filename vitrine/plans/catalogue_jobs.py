@@ -375,3 +375,21 @@ SELECT shop, product_id, count(*) AS crawls, count(price) AS priced_crawls,
        min(price) AS min_price, max(price) AS max_price, count(DISTINCT price) AS distinct_prices
 FROM r GROUP BY shop, product_id
 """
+
+
+def review_star_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and month: reviews, mean star and reviews with images."""
+    return Q.review_star_trend(read_table(spark, tables_dir, "product_reviews"))
+
+
+REVIEW_STAR_TREND_SQL = """
+WITH u AS (
+  SELECT * REPLACE (bool_or(has_image) OVER (PARTITION BY product_id, review_id) AS has_image) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, review_id
+                                 ORDER BY created_at NULLS FIRST, star NULLS FIRST, content NULLS FIRST) AS rn
+    FROM product_reviews) QUALIFY rn = 1)
+SELECT product_id, strftime(to_timestamp(created_at) AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS reviews,
+       avg(CASE WHEN star BETWEEN 1 AND 5 THEN star END) AS avg_star,
+       count(*) FILTER (WHERE has_image) AS with_image
+FROM u GROUP BY 1, 2
+"""
