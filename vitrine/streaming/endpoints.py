@@ -26,13 +26,17 @@ def run_endpoint_profile(
     schema: StructType,
     result_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fold every capture file not yet seen into the profile, then stop; returns the result table."""
+    """Fold every capture file not yet seen into the profile, then stop; returns the result table.
+
+    By default each run folds everything that has landed in one micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
+        reader.parquet(landing_dir)
         .select(
             url_template("url").alias("template"),
             "capture_id",
