@@ -63,27 +63,33 @@ def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int) -
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
 
-def map_listing(pages: DataFrame, shop: str = SHOP_A) -> DataFrame:
-    """Shop A listing rows as unified product fields (one row per landed row)."""
+def listing_columns() -> dict[str, Column]:
+    """Unified fields of a shop A listing row, as column expressions over the landed row."""
     price = digits_number("price")
     market = digits_number("market_price")
     scraped_pct = digits_number("discount_percent").cast("int")
+    return {
+        "name": scraper_text("name", max_len=None),
+        "brand": scraper_text("brand", max_len=None),
+        "price": price,
+        "market_price": market,
+        "discount_percent": F.coalesce(scraped_pct, offer_discount(market, price)),
+        "has_voucher": has_voucher(market, price),
+        "price_min": price,
+        "price_max": market,
+        "sold_count": digits_number("sold_count"),
+        "stock_quantity": digits_number("stock_quantity"),
+        "images": F.when(F.col("image").isNull(), F.array().cast("array<string>")).otherwise(
+            F.array(absolute_url("image"))
+        ),
+    }
+
+
+def map_listing(pages: DataFrame, shop: str = SHOP_A) -> DataFrame:
+    """Shop A listing rows as unified product fields (one row per landed row)."""
+    cols = listing_columns()
     return pages.where(F.col("shop") == shop).select(
-        "page_row_id",
-        "product_id",
-        scraper_text("name", max_len=None).alias("name"),
-        scraper_text("brand", max_len=None).alias("brand"),
-        price.alias("price"),
-        market.alias("market_price"),
-        F.coalesce(scraped_pct, offer_discount(market, price)).alias("discount_percent"),
-        has_voucher(market, price).alias("has_voucher"),
-        price.alias("price_min"),
-        market.alias("price_max"),
-        digits_number("sold_count").alias("sold_count"),
-        digits_number("stock_quantity").alias("stock_quantity"),
-        F.when(F.col("image").isNull(), F.array().cast("array<string>"))
-        .otherwise(F.array(absolute_url("image")))
-        .alias("images"),
+        "page_row_id", "product_id", *[expr.alias(name) for name, expr in cols.items()]
     )
 
 
@@ -98,15 +104,15 @@ def enrich_detail(pages: DataFrame, details: DataFrame, feed: str = "a_deep") ->
     A non-empty gallery replaces the images; comment, rating and review totals
     override when present; price, stock and category path only fill gaps.
     """
-    deep = pages.where(F.col("feed") == feed)
-    listing = map_listing(deep).select("page_row_id", "images", "price", "stock_quantity")
-    rows = deep.select(
+    listing = listing_columns()
+    rows = pages.where((F.col("feed") == feed) & (F.col("shop") == SHOP_A)).select(
         "page_row_id",
         "product_id",
         "rating_average",
         "rating_total",
         scraper_text("category_path", max_len=None).alias("category_path"),
-    ).join(listing, "page_row_id")
+        *[listing[c].alias(c) for c in ("images", "price", "stock_quantity")],
+    )
     d = latest_details(details).select(
         "product_id",
         F.col("gallery").alias("d_gallery"),
