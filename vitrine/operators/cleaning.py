@@ -217,36 +217,39 @@ def cleaning_audit(export: DataFrame, mapped_shop: str = "shop_a") -> DataFrame:
     """(action, n): rows in and out, drops per reason, repairs per kind, duplicates removed.
 
     Repairs are counted on rows that survive the filters (before the dedupe),
-    the list-price imputation on rows that pass the price checks.
+    the list-price imputation on rows that pass the price checks.  One pass:
+    every count is first taken per (shop, name) key, which also gives the
+    duplicates, then summed; the per-key step pre-aggregates on the map side.
     """
     tagged = tag_rows(export, mapped_shop)
     kept = F.col("drop_reason").isNull()
     passes_price = F.col("price").isNotNull() & ~F.col("price").isin(0, 1)
     cleaned_brand = cleaner_text("raw_brand")
     stock = F.coalesce("raw_stock", F.lit(0))
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        *[
-            F.count_if(F.col("drop_reason") == r).alias(f"dropped_{r}")
+    per_row = {
+        **{
+            f"dropped_{r}": F.col("drop_reason") == r
             for r in ("missing_price", "price_zero", "price_one", "price_above_market", "service_spa")
-        ],
-        F.count_if(passes_price & F.col("raw_market").isNull()).alias("market_price_imputed_from_price"),
-        F.count_if(kept & ((cleaned_brand == "") | (cleaned_brand == UNKNOWN_TEXT))).alias("brand_unknown_to_khong_ro"),
-        F.count_if(kept & (stock < 0)).alias("stock_negative_to_zero"),
-        F.count_if(kept & (stock >= STOCK_SENTINEL)).alias("stock_sentinel_to_zero"),
-        F.count_if(kept & (F.coalesce("raw_sold", F.lit(0)) < 0)).alias("sold_count_negative_to_zero"),
+        },
+        "market_price_imputed_from_price": passes_price & F.col("raw_market").isNull(),
+        "brand_unknown_to_khong_ro": kept & ((cleaned_brand == "") | (cleaned_brand == UNKNOWN_TEXT)),
+        "stock_negative_to_zero": kept & (stock < 0),
+        "stock_sentinel_to_zero": kept & (stock >= STOCK_SENTINEL),
+        "sold_count_negative_to_zero": kept & (F.coalesce("raw_sold", F.lit(0)) < 0),
+    }
+    per_key = tagged.groupBy("source", "name").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(kept).alias("_kept"),
+        *[F.count_if(cond).alias(name) for name, cond in per_row.items()],
     )
-    dup = (
-        tagged.where(kept)
-        .groupBy("source", "name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.count_if(F.col("n") > 1).alias("duplicate_keys_resolved"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_rows_removed"),
-            F.count(F.lit(1)).alias("output_rows"),
-        )
+    totals = per_key.agg(
+        F.sum("input_rows").alias("input_rows"),
+        *[F.sum(name).alias(name) for name in per_row],
+        F.count_if(F.col("_kept") > 1).alias("duplicate_keys_resolved"),
+        F.sum(F.greatest(F.col("_kept") - 1, F.lit(0))).alias("duplicate_rows_removed"),
+        F.count_if(F.col("_kept") > 0).alias("output_rows"),
     )
-    return _long_form(counts, "action", "n").unionByName(_long_form(dup, "action", "n"))
+    return _long_form(totals.na.fill(0), "action", "n")
 
 
 def _long_form(one_row: DataFrame, name: str, value: str) -> DataFrame:
