@@ -105,20 +105,29 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = out_dir or run_dir(spark, "catalogue_refresh")
     pages = read_table(spark, tables_dir, "product_pages")
-    counts = {"ingested": append_unseen(spark, pages.select(*INGEST_COLUMNS), f"{out}/ingest_store")}
-    counts["landed_shop_a"] = land_records(
-        spark,
-        U.shop_a_records(
-            pages,
-            read_table(spark, tables_dir, "product_details"),
-            read_table(spark, tables_dir, "product_reviews"),
-            read_table(spark, tables_dir, "product_comments"),
-        ),
-        f"{out}/landed_shop_a",
-    )
-    counts["landed_shop_b"] = land_records(
-        spark, U.shop_b_records(pages, read_table(spark, tables_dir, "product_variants")), f"{out}/landed_shop_b"
+    shop_a = U.shop_a_records(
+        pages,
+        read_table(spark, tables_dir, "product_details"),
+        read_table(spark, tables_dir, "product_reviews"),
+        read_table(spark, tables_dir, "product_comments"),
     )
+    shop_b = U.shop_b_records(pages, read_table(spark, tables_dir, "product_variants"))
+    counts = {}
+    # Ingest and landing do not feed the warehouse chain below, so they run alongside it.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        landing = {
+            "ingested": pool.submit(append_unseen, spark, pages.select(*INGEST_COLUMNS), f"{out}/ingest_store"),
+            "landed_shop_a": pool.submit(land_records, spark, shop_a, f"{out}/landed_shop_a"),
+            "landed_shop_b": pool.submit(land_records, spark, shop_b, f"{out}/landed_shop_b"),
+        }
+        _warehouse_and_reports(spark, pages, out, counts)
+        counts.update({name: job.result() for name, job in landing.items()})
+    rows = [(k, int(v)) for k, v in counts.items()]
+    return spark.createDataFrame(rows, "output string, rows bigint").withColumn("folder", F.lit(out))
+
+
+def _warehouse_and_reports(spark: SparkSession, pages: DataFrame, out: str, counts: dict) -> None:
+    """Clean, load the star, export the flat table and run every report, recording row counts."""
     clean = materialize(C.clean_catalog(consolidated_export(pages)))
     write_jsonl(clean, f"{out}/clean_catalog")
     counts["clean_catalog"] = clean.count()
@@ -146,5 +155,3 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     bcg = materialize(R.bcg_matrix(flat))
     write_report(bcg, f"{out}/reports/bcg_matrix", header=False, sep="\t", partition_by="bcg_group")
     counts["bcg_matrix"] = bcg.count()
-    rows = [(k, int(v)) for k, v in counts.items()]
-    return spark.createDataFrame(rows, "output string, rows bigint").withColumn("folder", F.lit(out))
