@@ -168,3 +168,25 @@ def test_cross_shop_price_match(spark, scale):
         for r in J.cross_shop_price_match(spark, tables).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_brand_assortment_overlap(spark, scale):
+    tables = f"{data_root()}/{scale}"
+    comps = {(r["shop"], r["product_id"]): r["component"] for r in J.product_match_components(spark, tables).collect()}
+    rows = duck(tables, f"SELECT shop, product_id, brand FROM ({CONSOLIDATED})")
+    seen = {}
+    for _, r in rows.iterrows():
+        brand = r["brand"] if isinstance(r["brand"], str) else ""
+        key = re.sub(r"[\s\u0085]+", " ", brand).strip(" ").lower()
+        if not key:
+            continue
+        shops = seen.setdefault((key, comps[(r["shop"], r["product_id"])]), set())
+        shops.add(r["shop"])
+    want = {}
+    for (key, _), shops in seen.items():
+        a, b, both = want.get(key, (0, 0, 0))
+        has_a, has_b = "shop_a" in shops, "shop_b" in shops
+        want[key] = (a + (has_a and not has_b), b + (has_b and not has_a), both + (has_a and has_b))
+    got = {r["brand_key"]: (r["only_shop_a"], r["only_shop_b"], r["both"]) for r in J.brand_assortment_overlap(spark, tables).collect()}
+    assert got == want

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import slug, strip_ws
+from vitrine.functions.text import collapse_ws, slug, strip_ws
 from vitrine.operators.warehouse import sized_for_join
 from vitrine.session import materialize
 
@@ -138,3 +138,26 @@ def cross_shop_price_match(cons: DataFrame, shops=("shop_a", "shop_b")) -> DataF
     pa, pb = F.col(f"min_price_{shop_a}"), F.col(f"min_price_{shop_b}")
     cheaper = F.when(pa.isNull() | pb.isNull(), F.lit(None).cast("string")).when(pa < pb, shop_a).when(pb < pa, shop_b).otherwise("same")
     return per_group.select("*", cheaper.alias("cheaper_shop"), F.abs(pa - pb).alias("price_gap"))
+
+
+def brand_assortment_overlap(cons: DataFrame, shops=("shop_a", "shop_b")) -> DataFrame:
+    """Per brand: matched product groups carried by one shop only or by both.
+
+    Input: one consolidated row per (shop, product_id) with sku, name and
+    brand.  Brands are compared on their white-space-cleaned, lower-cased name;
+    rows without a brand are left out.  A product group counts for a brand when
+    one of the brand's products is in it.
+    """
+    shop_a, shop_b = shops
+    groups = product_match_components(cons).join(cons.select("shop", "product_id", "brand"), ["shop", "product_id"])
+    brand_key = F.lower(collapse_ws("brand"))
+    per_group = (
+        groups.where(brand_key != "")
+        .groupBy(brand_key.alias("brand_key"), "component")
+        .agg(F.max(F.col("shop") == shop_a).alias("in_a"), F.max(F.col("shop") == shop_b).alias("in_b"))
+    )
+    return per_group.groupBy("brand_key").agg(
+        F.count_if(F.col("in_a") & ~F.col("in_b")).alias(f"only_{shop_a}"),
+        F.count_if(F.col("in_b") & ~F.col("in_a")).alias(f"only_{shop_b}"),
+        F.count_if(F.col("in_a") & F.col("in_b")).alias("both"),
+    )
