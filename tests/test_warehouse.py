@@ -90,9 +90,8 @@ def test_build_dimensions(spark, scale, scratch):
     per = dims.groupBy("dimension").agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"))
     for row in per.collect():
         assert row["ids"] == row["n"] and row["lo"] >= 1
-    n = dims.count()
-    again = J.build_dimensions(spark, tables, out_dir=scratch)
-    assert again.count() == n
+    again = J.build_dimensions(spark, tables, out_dir=scratch + "/rerun")
+    assert again.count() == dims.count()
 
 
 def test_sequence_ids_are_consecutive(spark):

@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m vitrine", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="plans module and function, e.g. report_jobs.price_gap")
     parser.add_argument("tables", help="folder holding the landed Parquet tables")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a folder that does not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     module_name, _, function_name = args.job.rpartition(".")
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"vitrine {args.job}").getOrCreate()
     result = job(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

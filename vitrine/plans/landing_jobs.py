@@ -12,10 +12,9 @@ from vitrine.operators import reports as R
 from vitrine.operators import unified as U
 from vitrine.operators import warehouse as W
 from vitrine.plans.catalogue_jobs import INGEST_COLUMNS, append_unseen, consolidated_export
-from vitrine.session import materialize, read_table, run_dir
+from vitrine.session import materialize, path_exists, read_table, run_dir, write_once
 from vitrine.sources import lake
 from vitrine.sources.text_files import write_flat_tsv, write_jsonl, write_report
-from vitrine.streaming.ingest import _exists
 
 
 def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
@@ -28,17 +27,17 @@ def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
     """
     keys_path = f"{store}/keys"
     new = records
-    if _exists(spark, keys_path):
+    if path_exists(spark, keys_path):
         landed = spark.read.option("recursiveFileLookup", True).parquet(keys_path)
         new = records.join(landed, "page_row_id", "left_anti")
     new = materialize(new)
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("page_row_id").alias("lo"), F.max("page_row_id").alias("hi")).first()
     if stats["n"]:
-        # The batch folder is named by its content, so a run interrupted between the two
-        # writes lands the same rows into the same folders again instead of duplicating them.
+        # The batch folders are named by their content: a run interrupted between the two
+        # writes finds the committed records folder, keeps it, and only adds the keys.
         batch = f"batch={stats['lo']}-{stats['hi']}-{stats['n']}"
-        new.write.mode("overwrite").json(f"{store}/records/{batch}")
-        new.select("page_row_id").write.mode("overwrite").parquet(f"{keys_path}/{batch}")
+        write_once(spark, f"{store}/records/{batch}", lambda p: new.write.mode("append").json(p))
+        write_once(spark, f"{keys_path}/{batch}", lambda p: new.select("page_row_id").write.mode("append").parquet(p))
     return stats["n"]
 
 

@@ -44,6 +44,25 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, checked through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp))
+
+
+def write_once(spark: SparkSession, path: str, write) -> bool:
+    """Run `write(path)` unless a committed output is already there; returns whether it wrote.
+
+    Used for batch folders named by their content or batch id: a batch that was
+    committed by an earlier, interrupted run is kept as it is, never rewritten.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    write(path)
+    return True
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table stored as `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

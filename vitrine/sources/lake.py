@@ -1,4 +1,8 @@
-"""Lake sinks and catalog registration: Parquet tables, keyed copies, managed and external tables."""
+"""Lake sinks and catalog registration: Parquet tables, keyed copies, managed and external tables.
+
+Sinks write into new folders and refuse existing ones: a refresh writes a
+complete new snapshot next to the old one instead of deleting it.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,8 @@ from vitrine.session import run_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite a Parquet table, optionally one folder per value of `partition_by`."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table into a new folder, optionally one sub-folder per value of `partition_by`."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -26,7 +30,7 @@ def upsert_keyed(current: DataFrame | None, updates: DataFrame, keys: list[str],
     if current is not None:
         kept = current.join(updates.select(*keys), on=keys, how="left_anti")
         merged = kept.unionByName(updates, allowMissingColumns=True)
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.mode("errorifexists").parquet(out_path)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -52,12 +52,12 @@ def write_report(
     sep: str = ",",
     partition_by: str | None = None,
 ) -> None:
-    """Write a report as delimited text, replacing the folder.
+    """Write a report as delimited text into a new folder (an existing one is refused, never replaced).
 
     Fields holding the separator, quotes or line breaks are quoted, so the
     text reads back unchanged.  `partition_by` writes one sub-folder per value.
     """
-    writer = df.write.mode("overwrite").option("header", header).option("sep", sep)
+    writer = df.write.mode("errorifexists").option("header", header).option("sep", sep)
     writer = writer.option("escape", '"').option("ignoreLeadingWhiteSpace", False)
     writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
@@ -103,7 +103,7 @@ def read_report(
 
 def write_flat_tsv(flat: DataFrame, path: str) -> None:
     """Write the flat product table as headerless tab text in its fixed 17-column order."""
-    writer = flat.select(*[n for n, _ in FLAT_COLUMNS]).write.mode("overwrite").option("sep", "\t")
+    writer = flat.select(*[n for n, _ in FLAT_COLUMNS]).write.mode("errorifexists").option("sep", "\t")
     writer = writer.option("header", False).option("ignoreLeadingWhiteSpace", False)
     writer.option("ignoreTrailingWhiteSpace", False).csv(path)
 
@@ -136,7 +136,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -173,8 +173,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty: boo
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write JSON lines, one record per line, nulls omitted."""
-    df.write.mode("overwrite").json(path)
+    """Write JSON lines into a new folder, one record per line, nulls omitted."""
+    df.write.mode("errorifexists").json(path)
 
 
 def read_jsonl(spark: SparkSession, paths, schema: StructType) -> DataFrame:

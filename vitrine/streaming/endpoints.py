@@ -2,8 +2,9 @@
 
 A streaming aggregation keeps, per URL template, the record count, the total
 body length and the method, status and type of the lowest capture id in the
-state store; after every micro-batch the complete profile replaces the result
-table.  Nothing expires, so late records count like the others.
+state store; after every micro-batch the complete profile is written as a new
+snapshot, and the latest snapshot is the current profile.  Nothing expires, so
+late records count like the others.
 """
 
 from __future__ import annotations
@@ -14,10 +15,23 @@ from pyspark.sql.types import StructType
 
 from vitrine.functions.urls import url_template
 from vitrine.operators.captures import endpoint_aggregates, endpoint_summary
+from vitrine.session import write_once
 
 
-def publish_profile(agg: DataFrame, result_path: str) -> None:
-    endpoint_summary(agg).write.mode("overwrite").parquet(result_path)
+BATCH_COLUMN = "batch_id"
+
+
+def publish_profile(agg: DataFrame, batch_id: int, result_path: str) -> None:
+    """Write the complete profile after one micro-batch as its own snapshot folder."""
+    target = f"{result_path}/{BATCH_COLUMN}={batch_id}"
+    write_once(agg.sparkSession, target, lambda p: endpoint_summary(agg).write.mode("append").parquet(p))
+
+
+def latest_profile(spark: SparkSession, result_path: str) -> DataFrame:
+    """The profile snapshot of the latest micro-batch."""
+    snapshots = spark.read.parquet(result_path)
+    latest = snapshots.agg(F.max(BATCH_COLUMN)).scalar()
+    return snapshots.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
 
 
 def run_endpoint_profile(
@@ -49,10 +63,10 @@ def run_endpoint_profile(
     agg = rows.groupBy("template").agg(*endpoint_aggregates())
     query = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: publish_profile(df, result_path))
+        .foreachBatch(lambda df, bid: publish_profile(df, bid, result_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(result_path)
+    return latest_profile(spark, result_path)

@@ -17,31 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.operators.dedupe import KEY, unseen_first_rows
+from vitrine.session import path_exists, write_once
 
 BATCH_COLUMN = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """The landed store with its batch id column, or None before the first batch."""
-    if not _exists(spark, store_path):
+    if not path_exists(spark, store_path):
         return None
     return spark.read.parquet(store_path)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store_path: str, keys=KEY, seq: str = "page_row_id") -> None:
-    """Append one micro-batch's unseen keys; idempotent per batch id."""
+    """Append one micro-batch's unseen keys; a batch already committed is not written again."""
     spark = batch.sparkSession
+    target = f"{store_path}/{BATCH_COLUMN}={batch_id}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
     stored = read_store(spark, store_path)
     if stored is not None:
         stored = stored.where(F.col(BATCH_COLUMN) != batch_id)
     new = unseen_first_rows(batch, stored, keys, seq)
-    new.write.mode("overwrite").parquet(f"{store_path}/{BATCH_COLUMN}={batch_id}")
+    write_once(spark, target, lambda p: new.write.mode("append").parquet(p))
 
 
 def run_catalog_ingest(
