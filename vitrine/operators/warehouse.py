@@ -126,7 +126,11 @@ def flatten_star(products: DataFrame, dims: dict[str, DataFrame], layout: int =
         dim = dims[table].select(F.col("id").alias(id_col), name_col)
         rows = rows.join(sized_for_join(dim), id_col, how)
     cols = LAYOUTS[layout]
-    casts = {"price": "double", "market_price": "double", "discount_amount": "double"}
+    # Ids stay BIGINT even when read back from folders partitioned by them.
+    casts = {
+        "price": "double", "market_price": "double", "discount_amount": "double",
+        "source_id": "bigint", "brand_id": "bigint", "category_id": "bigint",
+    }
     return rows.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in cols])
 
 

@@ -40,7 +40,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     dims = {t: materialize(d) for t, d in W.build_dimensions(staged).items()}
     fact = W.build_fact(staged, dims)
     paths = write_star({"products": fact, **dims}, out)
-    return spark.read.parquet(paths["products"])
+    return spark.read.parquet(paths["products"]).withColumn("category_id", F.col("category_id").cast("bigint"))
 
 
 def build_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
