@@ -12,11 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import collapse_ws, slug, strip_ws
-from vitrine.operators.warehouse import sized_for_join
 from vitrine.session import materialize
 
-MAX_ROUNDS = 1000
-
 
 def match_keys(nodes: DataFrame) -> DataFrame:
     """(node, key) links: the trimmed SKU and the name slug, each when non-empty."""
@@ -27,30 +24,44 @@ def match_keys(nodes: DataFrame) -> DataFrame:
     return by_sku.unionByName(by_slug).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node label per connected component of a node-key graph (min-label propagation).
+def _state(links: DataFrame):
+    """Count and hash of the links, to see whether a round changed any."""
+    return links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of an undirected graph; component is its smallest node.
 
-    `nodes` has a `node` column; `links` has (node, key).  Every round each key
-    takes the smallest label of its nodes and each node the smallest label of
-    its keys; both are aggregates, so a key shared by many nodes is reduced on
-    the map side.  No pairs of nodes are ever formed.
+    `links` has two columns, the ends of each link, of one orderable type; rows
+    with a null end and self-links are ignored, so nodes without a link to
+    another node are absent from the result.
+
+    Alternates the large-star and small-star steps until the links no longer
+    change: every node then points straight at the smallest node it can reach.
+    The number of rounds grows with the logarithm of the longest chain, and
+    each step is a minimum per node plus a join on it, so a hub is reduced on
+    the map side and its links can be split between tasks.
     """
-    links = materialize(links)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offer = links.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        step = labels.join(offer, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    links = materialize(
+        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct()
+    )
+    before, now = None, _state(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        lowest = both.groupBy("node").agg(F.min("to").alias("low"))
+        larger = (
+            both.join(lowest, "node")
+            .where(F.col("to") > F.col("node"))
+            .select(F.col("to").alias("node"), F.least("node", "low").alias("to"))
+            .distinct()
         )
-        step = materialize(step)
-        changed = step.where(F.col("_changed")).limit(1).count()
-        labels = step.drop("_changed")
-        if not changed:
-            break
-    return labels
+        parent = larger.groupBy("node").agg(F.min("to").alias("low"))
+        moved = larger.join(parent, "node").where(F.col("to") != F.col("low")).select(F.col("to").alias("node"), F.col("low").alias("to"))
+        links = materialize(moved.unionByName(parent.withColumnRenamed("low", "to")).distinct())
+        before, now = now, _state(links)
+    roots = links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+    return links.select("node", F.col("to").alias("component")).unionByName(roots)
 
 
 def product_match_components(cons: DataFrame) -> DataFrame:
@@ -58,22 +69,23 @@ def product_match_components(cons: DataFrame) -> DataFrame:
 
     Input: one row per (shop, product_id) with sku and name.  Output: shop,
     product_id, component (smallest 'shop:product_id' in it) and its size.
+    Products are linked through their keys, never in pairs.
     """
-    nodes = cons.select("shop", "product_id", "sku", "name", F.concat_ws(":", "shop", "product_id").alias("node"))
-    labels = connected_components(nodes, match_keys(nodes))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    with_size = labels.join(sized_for_join(sizes), "label")
-    return nodes.join(with_size, "node").select(
-        "shop", "product_id", F.col("label").alias("component"), "size"
-    )
+    nodes = materialize(cons.select("shop", "product_id", "sku", "name", F.concat_ws(":", "shop", "product_id").alias("node")))
+    found = connected_components(match_keys(nodes))
+    grouped = nodes.select("shop", "product_id", "node").join(found, "node", "left")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
+    sizes = grouped.groupBy("component").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
+    return grouped.join(sizes, "component").select("shop", "product_id", F.col("first").alias("component"), "size")
 
 
-def category_tree_paths(tree: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def category_tree_paths(tree: DataFrame) -> DataFrame:
     """Root, depth and name path of every category node, following parent links.
 
     A walk stops at a node without a parent, at a parent key not in the tree, or
-    before a key it already visited.  Names are trimmed; a node without a name
-    shows its key.
+    before a key it already visited, so every walk ends and the rounds are as
+    many as the tree is deep.  Names are trimmed; a node without a name shows
+    its key.
     """
     name = F.when(strip_ws("name") != "", strip_ws("name"))
     nodes = materialize(
@@ -93,7 +105,7 @@ def category_tree_paths(tree: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
             F.array("node_key").alias("keys"), F.array("label").alias("labels"), F.lit(True).alias("active"),
         )
     )
-    for _ in range(max_rounds):
+    while walk.where("active").limit(1).count():
         stepped = walk.join(parents, ["shop", "cur"], "left")
         moves = F.col("active") & F.col("next").isNotNull() & ~F.array_contains("keys", F.col("next"))
         walk = materialize(
@@ -107,8 +119,6 @@ def category_tree_paths(tree: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
                 moves.alias("active"),
             )
         )
-        if walk.where("active").limit(1).count() == 0:
-            break
     return walk.select(
         "shop",
         "node_key",

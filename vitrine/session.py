@@ -76,3 +76,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once as Parquet in a new shared folder and read it back.
+
+    Cuts the lineage like `materialize`, for large tables: columns are
+    compressed and later readers scan only those they use.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
