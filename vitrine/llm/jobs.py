@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import near_duplicates
-from vitrine.session import read_table
+from vitrine.llm import benchmark_overlap, byte_shards, near_duplicates, secret_links
+from vitrine.session import read_table, stored
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -16,3 +16,42 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     groups = near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes, equal texts next to each other.
+
+    A document takes the bytes of its text and eight more for its length.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    rows = stored(rows, "document-sizes")
+    placed = byte_shards.shard_by_bytes(rows, F.col("size"), F.col("text_hash"), F.col("doc_id"), shards=24)
+    return placed.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold at least 80 percent of a benchmark item, with the item and its share found."""
+    return benchmark_overlap.contained_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def linked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the strong matches, and all reported spans."""
+    found = secret_links.secret_spans(read_table(spark, sf_dir, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"] < len(secret_links.STRONG))
+    names = F.transform("spans", lambda s: s["name"])
+    counts = [
+        (F.size("spans") - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in secret_links.STRONG
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_links.span_text(strong), 256).alias("base_sha256"),
+        secret_links.span_text(F.col("spans")).alias("spans"),
+    )
