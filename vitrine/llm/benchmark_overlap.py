@@ -51,16 +51,25 @@ def item_minima(items: DataFrame, share: float) -> DataFrame:
     )
 
 
+def _exploded(rows: DataFrame, words: int) -> DataFrame:
+    """One row per distinct shingle of a text.
+
+    The outer form, because Spark derives a filter on the array's size from the
+    plain one, pushes it below the projections and computes the array again.
+    """
+    return with_shingles(rows, words).select("doc_id", "_id", "_text_hash", F.explode_outer("hashes").alias("hash"))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, words: int, share: float) -> DataFrame:
     items = stored(with_shingles(benchmark.select(F.col("item_id").cast("long"), "text"), words).distinct(), "items")
     rows = docs.select(*_keys(docs), "doc_id", F.col("text").cast("string"))
-    probes = with_shingles(rows, words).select("_id", "_text_hash", F.explode("hashes").alias("hash"))
+    probes = _exploded(rows, words)
     candidates = stored(
         probes.join(item_minima(items, share), "hash").select("_id", "_text_hash").distinct(), "overlap-candidates"
     )
     whole = items.select("item_id", F.size("hashes").alias("n_item"), F.explode("hashes").alias("hash"))
     whole_texts = rows.join(candidates, ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"])
-    full = with_shingles(whole_texts, words).select("doc_id", "_id", "_text_hash", F.explode("hashes").alias("hash"))
+    full = _exploded(whole_texts, words)
     return (
         full.join(whole, "hash")
         .groupBy("_id", "_text_hash", "doc_id", "item_id", "n_item")
