@@ -9,9 +9,10 @@ hash are candidates; their full shingle sets decide.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import row_keys, without_rows
 from vitrine.session import stored
 
 
@@ -28,14 +29,6 @@ def with_shingles(rows: DataFrame, words: int) -> DataFrame:
     return hashed.withColumn("hashes", F.array_distinct(whole)).drop("_hashed")
 
 
-def _keys(docs: DataFrame) -> list[Column]:
-    """Two never-null columns that tell rows apart unless they repeat each other."""
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"),
-        F.xxhash64(F.col("text").cast("string")).alias("_text_hash"),
-    ]
-
-
 def item_minima(items: DataFrame, share: float) -> DataFrame:
     """(hash, item_id, n_item) of the smallest hashes of every item of (item_id, hashes).
 
@@ -62,7 +55,7 @@ def _exploded(rows: DataFrame, words: int) -> DataFrame:
 
 def _matches(docs: DataFrame, benchmark: DataFrame, words: int, share: float) -> DataFrame:
     items = stored(with_shingles(benchmark.select(F.col("item_id").cast("long"), "text"), words).distinct(), "items")
-    rows = docs.select(*_keys(docs), "doc_id", F.col("text").cast("string"))
+    rows = docs.select(*row_keys(docs), "doc_id", F.col("text").cast("string"))
     probes = _exploded(rows, words)
     candidates = stored(
         probes.join(item_minima(items, share), "hash").select("_id", "_text_hash").distinct(), "overlap-candidates"
@@ -94,10 +87,4 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """The documents that hold less than `share` of every benchmark item, with their columns as they are."""
-    found = stored(_matches(docs, benchmark, words, share).select("_id", "_text_hash").distinct(), "contaminated")
-    row_id, text_hash = _keys(docs)
-    return (
-        docs.select(F.struct("*").alias("row"), row_id, text_hash)
-        .join(found, ["_id", "_text_hash"], "left_anti")
-        .select("row.*")
-    )
+    return without_rows(docs, _matches(docs, benchmark, words, share))

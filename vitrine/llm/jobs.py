@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import benchmark_overlap, byte_shards, near_duplicates, secret_links
-from vitrine.session import read_table, stored
+from vitrine.llm import (
+    benchmark_overlap,
+    byte_shards,
+    licence_scan,
+    near_duplicates,
+    page_text,
+    quality_rules,
+    secret_links,
+    source_mixture,
+    token_counts,
+    token_files,
+)
+from vitrine.session import read_table, run_dir, stored
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,3 +68,49 @@ def linked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_links.span_text(strong), 256).alias("base_sha256"),
         secret_links.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file; the folder defaults to the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_model(folder: str | None = None) -> bytes:
+    """Content of the sentencepiece model with byte fallback."""
+    with open(tokenizer_file("piece_bpe_32k.model", folder), "rb") as file:
+        return file.read()
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    pieces = token_counts.read_pieces(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return token_counts.token_counts(read_table(spark, sf_dir, "documents"), pieces)
+
+
+def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token ids in training order; returns where each one lies."""
+    return token_files.write_token_files(
+        read_table(spark, sf_dir, "documents"), tokenizer_model(), run_dir(spark, "token-files")
+    )
+
+
+def licence_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and covered licence texts of every document."""
+    return licence_scan.licence_labels(read_table(spark, sf_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text counts and the verdict of the quality rules for every document."""
+    return quality_rules.judged(read_table(spark, sf_dir, "documents"), tokenizer_model()).drop("_id", "_text_hash")
+
+
+def source_mixture_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every reading of every document in the mixture of sources, with its pass and position."""
+    docs = read_table(spark, sf_dir, "documents")
+    return source_mixture.mixed(docs).select("doc_id", "source", "epoch", "mix_position")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page with its length in characters."""
+    texts = page_text.main_text(spark, read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -223,6 +223,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, that with the smallest doc_id, with its columns as they are.
+
+    Rows without a doc_id belong to no group and stay.
+    """
+    groups = near_duplicate_groups(docs, words, percent)
+    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
+    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return known.unionByName(docs.where("doc_id is null"))
+
+
 def _left_possible(to_pivot: DataFrame, measured: DataFrame, found: DataFrame, least: float, percent: int) -> DataFrame:
     """Pairs of one bucket, still in different components, that may yet be linked.
 
