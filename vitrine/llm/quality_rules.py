@@ -123,6 +123,8 @@ def judged(docs: DataFrame, model: bytes) -> DataFrame:
     usual = rows.where(~F.col("base_failed")).groupBy("lang").agg(
         *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_usual") for m in MEASURES)
     )
+    # Written, so that Spark knows its size and need not deal the documents out by language.
+    usual = stored(usual, "usual-measures")
     inside = F.lit(True)
     for m in MEASURES:
         low, mid, high = (F.col(f"{m}_usual")[k] for k in range(3))
