@@ -27,7 +27,9 @@ MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 #: Quartile distances from the median that a document may lie off.
 BAND = 5.0
 #: Least width of a quartile distance, for languages whose documents agree closely.
-LEAST_SPREAD = {"chars_per_token": 0.06, "fallback_share": 0.02, "token_entropy": 0.02}
+LEAST_SPREAD = {"chars_per_token": 0.06, "fallback_share": 0.02, "token_entropy": 0.2}
+#: Whether a document may lie too low and too high; long texts rightly have a high entropy.
+LIMITED = {"chars_per_token": (True, True), "fallback_share": (False, True), "token_entropy": (True, False)}
 
 
 @lru_cache(maxsize=1)
@@ -64,13 +66,13 @@ def repeated_lines(text: bytes) -> int:
 
 
 def fertility(ids: list[int], n_chars: int, byte_ids: tuple[int, int]) -> tuple[float, float, float]:
-    """Characters per token, share of byte-fallback tokens, token entropy over its maximum."""
+    """Characters per token, share of byte-fallback tokens, token entropy in bits."""
     if not ids:
-        return 0.0, 0.0, 1.0
+        return 0.0, 0.0, 0.0
     tokens = np.asarray(ids)
     _, times = np.unique(tokens, return_counts=True)
     share = times / len(tokens)
-    entropy = float(-(share * np.log(share)).sum() / np.log(len(tokens))) if len(tokens) > 1 else 1.0
+    entropy = float(-(share * np.log2(share)).sum())
     fallback = float(((tokens >= byte_ids[0]) & (tokens <= byte_ids[1])).mean())
     return n_chars / len(tokens), fallback, entropy
 
@@ -129,7 +131,9 @@ def judged(docs: DataFrame, model: bytes) -> DataFrame:
     for m in MEASURES:
         low, mid, high = (F.col(f"{m}_usual")[k] for k in range(3))
         spread = F.greatest(high - low, F.lit(LEAST_SPREAD[m]))
-        inside &= F.coalesce(F.abs(F.col(m) - mid) <= BAND * spread, F.lit(True))
+        for limited, off in zip(LIMITED[m], (mid - F.col(m), F.col(m) - mid), strict=True):
+            if limited:
+                inside &= F.coalesce(off <= BAND * spread, F.lit(True))
     return rows.join(usual, "lang", "left").withColumn("kept", ~F.col("base_failed") & inside).drop(*(f"{m}_usual" for m in MEASURES))
 
 
