@@ -104,7 +104,9 @@ def test_richest_record_wins(spark):
     # Made-up landed rows for the test.
     rows = [
         ("shop_a", "1", 1, "short"),
-        ("shop_a", "1", 2, "a much longer description of the same product"),
+        ("shop_a", "1", 2, "a much longer description of the same product" * 3),
+        ("shop_a", "2", 7, "a long description"),
+        ("shop_a", "2", 8, "a little less"),
         ("shop_a", "1", 3, "tiny"),
         ("shop_b", "", 4, "same"),
         ("shop_b", "", 5, "same"),
@@ -112,4 +114,4 @@ def test_richest_record_wins(spark):
     ]
     df = spark.createDataFrame(rows, "shop string, product_id string, page_row_id bigint, text string")
     got = {(r.shop, r.product_id): r.page_row_id for r in dedupe_richest(df).collect()}
-    assert got == {("shop_a", "1"): 2, ("shop_b", ""): 5, ("shop_b", "9"): 6}
+    assert got == {("shop_a", "1"): 2, ("shop_a", "2"): 8, ("shop_b", ""): 5, ("shop_b", "9"): 6}

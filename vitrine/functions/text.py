@@ -50,19 +50,18 @@ def cleaner_text(c) -> Column:
 
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
-    """Precomposed Latin letters mapped to their base letter.
+    """Letters composed with marks, of all scripts, mapped to their base letter.
 
-    Derived from the Unicode decomposition data of the Latin blocks, so the
-    `translate` below folds composed accents without any Python on executors.
+    Derived from the Unicode decomposition data, so the `translate` below folds
+    composed accents without any Python on executors.
     """
     src, dst = [], []
-    blocks = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
-    for lo, hi in blocks:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = unicodedata.normalize("NFD", ch)[0]
-            if base != ch and base.isascii() and base.isalpha():
-                src.append(ch)
+    for code in range(0x00C0, 0x10000):
+        letter = chr(code)
+        if unicodedata.decomposition(letter)[:1] not in ("", "<"):
+            base, *marks = unicodedata.normalize("NFD", letter)
+            if marks and all(unicodedata.category(m)[0] == "M" for m in marks):
+                src.append(letter)
                 dst.append(base)
     return "".join(src), "".join(dst)
 

@@ -53,8 +53,9 @@ def scraped_time(col="scraped_at") -> Column:
     """Crawl time as a timestamp when the text is ISO-8601 with 'Z' or a numeric offset, else null."""
     c = F.col(col) if isinstance(col, str) else col
     text = F.regexp_replace(F.trim(c), " ", "T")
-    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$")
-    return F.when(iso, text.try_cast("timestamp"))
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$")
+    full = F.regexp_replace(text, r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
+    return F.when(iso, full.try_cast("timestamp"))
 
 
 def dedupe_latest(pages: DataFrame) -> DataFrame:
@@ -110,18 +111,24 @@ def dedupe_with_categories(pages: DataFrame) -> DataFrame:
     )
 
 
+#: Characters by which a later record may be shorter than the longest and still replace it.
+MARKEDLY = 50
+
+
 def dedupe_richest(records: DataFrame, keys: list[str] = KEY, seq: str = "page_row_id") -> DataFrame:
-    """Per key, the richest record: the longest JSON form, the latest landed on ties.
+    """Per key, the latest landed record that is not markedly shorter than the longest one.
 
-    This is an order-free form of "a later record replaces the kept one unless
-    markedly shorter": the outcome no longer depends on arrival order, and it
-    is a mergeable aggregate, so hot keys are reduced on the map side.
+    Length is that of the JSON form; MARKEDLY characters less count as markedly
+    shorter.  The outcome does not depend on arrival order, and both steps are
+    mergeable aggregates, so hot keys are reduced on the map side.
     """
     cols = [c for c in records.columns if c not in keys]
     size = F.length(F.to_json(F.struct(*cols)))
-    ranked = records.withColumn("_order", F.struct(size.alias("json_length"), F.col(seq)))
-    picked = ranked.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), "_order").alias("_row"), F.max("_order.json_length").alias("json_length")
+    sized = records.withColumn("json_length", size)
+    longest = sized.groupBy(*keys).agg(F.max("json_length").alias("_longest"))
+    rich = sized.join(longest, keys).where(F.col("json_length") > F.col("_longest") - MARKEDLY)
+    picked = rich.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), seq).alias("_row"), F.max_by("json_length", seq).alias("json_length")
     )
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in cols], "json_length")
 

@@ -67,7 +67,7 @@ def listing_columns() -> dict[str, Column]:
     """Unified fields of a shop A listing row, as column expressions over the landed row."""
     price = digits_number("price")
     market = digits_number("market_price")
-    scraped_pct = digits_number("discount_percent").cast("int")
+    scraped_pct = digits_number("discount_percent").try_cast("int")
     return {
         "name": scraper_text("name", max_len=None),
         "brand": scraper_text("brand", max_len=None),

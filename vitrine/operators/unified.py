@@ -98,7 +98,7 @@ def shop_a_records(
     )
     price = F.coalesce(digits_number("price"), F.col("d_price"))
     market = digits_number("market_price")
-    own_pct = digits_number("discount_percent").cast("int")
+    own_pct = digits_number("discount_percent").try_cast("int")
     listing_images = F.when(F.col("image").isNull(), F.array().cast("array<string>")).otherwise(
         F.array(absolute_url("image"))
     )

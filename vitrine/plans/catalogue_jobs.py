@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine.operators import catalogue as Q
@@ -308,7 +309,7 @@ def append_unseen(spark: SparkSession, batch: DataFrame, store_path: str) -> int
 
     Returns the number of rows appended; a rerun over the same batch appends none.
     """
-    stored = _read_store(spark, store_path)
+    stored = _read_store(spark, store_path, batch.schema)
     new = materialize(D.unseen_first_rows(batch, stored))
     n = new.count()
     if n:
@@ -316,13 +317,13 @@ def append_unseen(spark: SparkSession, batch: DataFrame, store_path: str) -> int
     return n
 
 
-def _read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+def _read_store(spark: SparkSession, store_path: str, schema: StructType) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(store_path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hp):
         return None
-    return spark.read.parquet(store_path)
+    return spark.read.schema(schema).parquet(store_path)
 
 
 INGEST_COLUMNS = ["page_row_id", "shop", "product_id", "feed", "fetched_at"]
@@ -333,7 +334,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, store_path: str | N
     store = store_path or run_dir(spark, "incremental_ingest") + "/store"
     batch = _pages(spark, tables_dir).select(*INGEST_COLUMNS)
     append_unseen(spark, batch, store)
-    return spark.read.parquet(store)
+    return spark.read.schema(batch.schema).parquet(store)
 
 
 INCREMENTAL_INGEST_SQL = """

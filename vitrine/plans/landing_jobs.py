@@ -12,7 +12,7 @@ from vitrine.operators import reports as R
 from vitrine.operators import unified as U
 from vitrine.operators import warehouse as W
 from vitrine.plans.catalogue_jobs import INGEST_COLUMNS, append_unseen, consolidated_export
-from vitrine.session import materialize, path_exists, read_table, run_dir, write_once
+from vitrine.session import committed_batches, materialize, read_table, run_dir, write_once
 from vitrine.sources import lake
 from vitrine.sources.text_files import write_flat_tsv, write_jsonl, write_report
 
@@ -27,8 +27,8 @@ def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
     """
     keys_path = f"{store}/keys"
     new = records
-    if path_exists(spark, keys_path):
-        landed = spark.read.option("recursiveFileLookup", True).parquet(keys_path)
+    if done := committed_batches(spark, keys_path):
+        landed = spark.read.parquet(*done.values())
         new = records.join(landed, "page_row_id", "left_anti")
     new = materialize(new)
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("page_row_id").alias("lo"), F.max("page_row_id").alias("hi")).first()
@@ -36,14 +36,15 @@ def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
         # The batch folders are named by their content: a run interrupted between the two
         # writes finds the committed records folder, keeps it, and only adds the keys.
         batch = f"batch={stats['lo']}-{stats['hi']}-{stats['n']}"
-        write_once(spark, f"{store}/records/{batch}", lambda p: new.write.mode("append").json(p))
-        write_once(spark, f"{keys_path}/{batch}", lambda p: new.select("page_row_id").write.mode("append").parquet(p))
+        write_once(spark, f"{store}/records", batch, new.write.json)
+        write_once(spark, keys_path, batch, new.select("page_row_id").write.parquet)
     return stats["n"]
 
 
 def read_landed(spark: SparkSession, store: str, schema) -> DataFrame:
     """All records landed in a store, across its batch folders."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).json(f"{store}/records")
+    folders = list(committed_batches(spark, f"{store}/records").values())
+    return spark.read.schema(schema).json(folders) if folders else spark.createDataFrame([], schema)
 
 
 def land_shop_a_catalog(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

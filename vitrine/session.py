@@ -51,15 +51,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp))
 
 
-def write_once(spark: SparkSession, path: str, write) -> bool:
-    """Run `write(path)` unless a committed output is already there; returns whether it wrote.
+def committed_batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """Batch name to the folder of its committed attempt, for the batches written below `root`.
 
-    Used for batch folders named by their content or batch id: a batch that was
-    committed by an earlier, interrupted run is kept as it is, never rewritten.
+    Folders that an interrupted write left without a commit mark are not listed.
     """
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{root}/*/attempt-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    folders = sorted(str(status.getPath().getParent()) for status in found or [])
+    return {folder.split("/")[-2]: folder for folder in reversed(folders)}
+
+
+def write_once(spark: SparkSession, root: str, batch: str, write) -> bool:
+    """Run `write(folder)` for a batch unless it is committed already; returns whether it wrote.
+
+    Every attempt gets a folder of its own, so what an interrupted one left is
+    neither read nor added to.
+    """
+    if batch in committed_batches(spark, root):
         return False
-    write(path)
+    write(f"{root}/{batch}/attempt-{uuid.uuid4().hex}")
     return True
 
 

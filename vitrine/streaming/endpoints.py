@@ -15,23 +15,17 @@ from pyspark.sql.types import StructType
 
 from vitrine.functions.urls import url_template
 from vitrine.operators.captures import endpoint_aggregates, endpoint_summary
-from vitrine.session import write_once
-
-
-BATCH_COLUMN = "batch_id"
-
+from vitrine.session import committed_batches, write_once
 
 def publish_profile(agg: DataFrame, batch_id: int, result_path: str) -> None:
     """Write the complete profile after one micro-batch as its own snapshot folder."""
-    target = f"{result_path}/{BATCH_COLUMN}={batch_id}"
-    write_once(agg.sparkSession, target, lambda p: endpoint_summary(agg).write.mode("append").parquet(p))
+    write_once(agg.sparkSession, result_path, f"batch-{batch_id}", endpoint_summary(agg).write.parquet)
 
 
 def latest_profile(spark: SparkSession, result_path: str) -> DataFrame:
-    """The profile snapshot of the latest micro-batch."""
-    snapshots = spark.read.parquet(result_path)
-    latest = snapshots.agg(F.max(BATCH_COLUMN)).scalar()
-    return snapshots.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+    """The committed profile snapshot of the latest micro-batch."""
+    batches = committed_batches(spark, result_path)
+    return spark.read.parquet(batches[max(batches, key=lambda name: int(name.removeprefix("batch-")))])
 
 
 def run_endpoint_profile(

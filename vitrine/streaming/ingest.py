@@ -2,9 +2,9 @@
 
 Landed row files are read as a stream; each micro-batch appends the first row
 of every (shop, product_id) key the store does not hold yet.  The store is a
-Parquet folder with one sub-folder per micro-batch id: a batch replayed after
-a crash overwrites its own sub-folder, and the keys it is checked against are
-those of all other batches, so a replay never duplicates a key.  Progress
+Parquet folder with one sub-folder per micro-batch id and in it one per attempt:
+a batch replayed after a crash finds its committed attempt and adds nothing, or
+writes a new one; what an interrupted attempt left is never read.  Progress
 lives in the checkpoint location, so a restarted query resumes where it
 stopped.  Keys never expire: the check is an anti join against the store,
 not watermark state.
@@ -13,33 +13,22 @@ not watermark state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.operators.dedupe import KEY, unseen_first_rows
-from vitrine.session import path_exists, write_once
+from vitrine.session import committed_batches, write_once
 
-BATCH_COLUMN = "batch_id"
-
-
-def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """The landed store with its batch id column, or None before the first batch."""
-    if not path_exists(spark, store_path):
-        return None
-    return spark.read.parquet(store_path)
+def read_store(spark: SparkSession, store_path: str, schema: StructType) -> DataFrame:
+    """The rows of all committed batches."""
+    folders = committed_batches(spark, store_path).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store_path: str, keys=KEY, seq: str = "page_row_id") -> None:
     """Append one micro-batch's unseen keys; a batch already committed is not written again."""
     spark = batch.sparkSession
-    target = f"{store_path}/{BATCH_COLUMN}={batch_id}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return
-    stored = read_store(spark, store_path)
-    if stored is not None:
-        stored = stored.where(F.col(BATCH_COLUMN) != batch_id)
-    new = unseen_first_rows(batch, stored, keys, seq)
-    write_once(spark, target, lambda p: new.write.mode("append").parquet(p))
+    new = unseen_first_rows(batch, read_store(spark, store_path, batch.schema), keys, seq)
+    write_once(spark, store_path, f"batch-{batch_id}", new.write.parquet)
 
 
 def run_catalog_ingest(
@@ -67,7 +56,4 @@ def run_catalog_ingest(
         .start()
     )
     query.awaitTermination()
-    stored = read_store(spark, store_path)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.drop(BATCH_COLUMN)
+    return read_store(spark, store_path, schema)
