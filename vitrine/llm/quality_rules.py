@@ -7,6 +7,7 @@ are taken from all documents of each language.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -69,8 +70,9 @@ def fertility(ids: list[int], n_chars: int, byte_ids: tuple[int, int]) -> tuple[
     """Characters per token, share of byte-fallback tokens, token entropy in bits."""
     if not ids:
         return 0.0, 0.0, 0.0
-    tokens = np.asarray(ids)
-    _, times = np.unique(tokens, return_counts=True)
+    tokens = np.frombuffer(array("H", ids), np.uint16)
+    times = np.bincount(tokens)
+    times = times[times > 0]
     share = times / len(tokens)
     entropy = float(-(share * np.log2(share)).sum())
     fallback = float(((tokens >= byte_ids[0]) & (tokens <= byte_ids[1])).mean())

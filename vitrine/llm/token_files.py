@@ -8,6 +8,7 @@ length: reading goes straight through it and can resume at any record.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -65,7 +66,8 @@ def write_token_files(docs: DataFrame, model: bytes, folder: str, key: int = 1)
     to give the same rows in the same order when read again, as stored tables do.
     start is the document's first token in its shard.  Each document ends with
     END_ID, null and empty texts consist of it alone, and the last record of a
-    shard is filled up with it.  Ids are little-endian 16-bit numbers.  A task
+    shard is filled up with it.  Ids are 16-bit numbers in the machine's
+    byte order.  A task
     that is run again writes the same file and puts it in place in one step.
     `model` is the content of a sentencepiece model file.
     """
@@ -77,6 +79,8 @@ def write_token_files(docs: DataFrame, model: bytes, folder: str, key: int = 1)
     shards = max(1, -(-size // SLOTS_PER_SHARD))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    end = array("H", [END_ID]).tobytes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tokenizer(shared.value)
         for batch in batches:
@@ -85,7 +89,7 @@ def write_token_files(docs: DataFrame, model: bytes, folder: str, key: int = 1)
                 index = np.array([first[p] for p in (at >> 33).tolist()], np.int64) + (at & (2**33 - 1))
                 slot = permuted(index, size, key)
                 ids = tokens.encode(part.column("text").fill_null("").to_pylist(), num_threads=1)
-                packed = [np.array([*i, END_ID], "<u2").tobytes() for i in ids]
+                packed = [array("H", i).tobytes() + end for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(slot), pa.array((slot // SLOTS_PER_SHARD).astype(np.int32)), pa.array(packed, pa.binary())],
                     ["doc_id", "slot", "shard", "ids"],
@@ -97,7 +101,7 @@ def write_token_files(docs: DataFrame, model: bytes, folder: str, key: int = 1)
         out, shard, name, start = None, None, "", 0
 
         def close() -> None:
-            out.write(np.full(-start % RECORD_TOKENS, END_ID, "<u2").tobytes())
+            out.write(np.full(-start % RECORD_TOKENS, END_ID, np.uint16).tobytes())
             out.close()
             store.move(f"{base}/{name}", f"{base}/{shard:08d}.bin")
 
@@ -131,4 +135,4 @@ def read_records(path: str, record: int = 0) -> np.ndarray:
     store, file = fs.FileSystem.from_uri(path)
     with store.open_input_file(file) as source:
         source.seek(record * RECORD_TOKENS * 2)
-        return np.frombuffer(source.read(), "<u2").reshape(-1, RECORD_TOKENS)
+        return np.frombuffer(source.read(), np.uint16).reshape(-1, RECORD_TOKENS)
