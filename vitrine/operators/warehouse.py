@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from vitrine.session import materialize
 
-BROADCAST_MAX_ROWS = 1_000_000
 DIMENSIONS = {
     "sources": ("source_id", "source_name"),
     "categories": ("category_id", "category_name"),
@@ -39,11 +38,6 @@ FLAT_8 = ["id", "name", "source_name", "category_name", "brand_name", "price", "
 LAYOUTS = {17: FLAT_17, 11: FLAT_11, 8: FLAT_8}
 
 
-def sized_for_join(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The dimension marked for broadcast when its counted size is within `max_rows`, else unchanged."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def with_sequence_ids(
     df: DataFrame, order: list[str] | None, id_col: str = "id", start: int = 1, partitions: int | None = None
 ) -> DataFrame:
@@ -108,7 +102,7 @@ def build_fact(staged: DataFrame, dims: dict[str, DataFrame], keep: list[str] |
     rows = staged
     for table, (id_col, name_col) in DIMENSIONS.items():
         dim = dims[table].select(F.col("id").alias(id_col), name_col)
-        rows = rows.join(sized_for_join(dim), name_col, "inner")
+        rows = rows.join(dim, name_col, "inner")
     carried = [c for c in (keep or []) if c in rows.columns]
     return with_sequence_ids(rows, None, id_col="id").select(
         "id", *[c for c in FACT_COLUMNS if c != "id" and c in rows.columns], *carried
@@ -124,7 +118,7 @@ def flatten_star(products: DataFrame, dims: dict[str, DataFrame], layout: int =
     rows = products
     for table, (id_col, name_col) in DIMENSIONS.items():
         dim = dims[table].select(F.col("id").alias(id_col), name_col)
-        rows = rows.join(sized_for_join(dim), id_col, how)
+        rows = rows.join(dim, id_col, how)
     cols = LAYOUTS[layout]
     # Ids stay BIGINT even when read back from folders partitioned by them.
     casts = {
@@ -139,7 +133,7 @@ def product_listing(products: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     rows = products
     for table, (id_col, name_col) in DIMENSIONS.items():
         dim = dims[table].select(F.col("id").alias(id_col), name_col)
-        rows = rows.join(sized_for_join(dim), id_col, "left")
+        rows = rows.join(dim, id_col, "left")
     return rows.select(
         "id", "name", "source_name", "category_name", "brand_name",
         F.col("price").cast("double").alias("price"), "stock_quantity", "sold_count",

@@ -13,11 +13,15 @@ from vitrine.session import run_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a Parquet table into a new folder, optionally one sub-folder per value of `partition_by`."""
-    writer = df.write.mode("errorifexists")
+    """Write a Parquet table into a new folder, optionally one sub-folder per value of `partition_by`.
+
+    Rows of one value are brought together first, large values over several
+    tasks, so the number of files follows the data and not tasks times values.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def upsert_keyed(current: DataFrame | None, updates: DataFrame, keys: list[str], out_path: str) -> None:
