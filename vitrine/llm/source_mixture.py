@@ -77,7 +77,8 @@ def mixed(docs: DataFrame, entropy: float = 0.9, most_repeats: float = 4.0, seed
     weights = source_weights(tokens, entropy, most_repeats)
     least = min((w / tokens[s] for s, w in weights.items()), default=1.0)
     passes = [(s, weights[s] / n / least if n else 1.0, min(20, max(0, math.ceil(math.log2(max(1, n / BLOCK_TOKENS)))))) for s, n in tokens.items()]
-    plan = docs.sparkSession.createDataFrame(passes, "of string, passes double, bits int")
+    # Written, so that Spark knows its size and need not deal the documents out by source.
+    plan = stored(docs.sparkSession.createDataFrame(passes, "of string, passes double, bits int"), "source-passes")
 
     shift = F.lit(20) - F.col("bits")
     block = F.expr("shiftright(cell, 20 - bits)")
