@@ -9,8 +9,8 @@ step forms all pairs of a group:
 1. In each band bucket every member is compared with one pivot, the member that
    shares the most buckets with others (an original rather than a remote copy).
 2. Members that stay apart from their pivot are compared with those other
-   members of the bucket that a bound from the pivot's exact overlaps and the
-   bit-count estimate leave possible.
+   members of the bucket that the bit-count estimate and an exact bound leave
+   possible.  The bound comes from where each member differs from the pivot.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ HASHES = BANDS * ROWS
 PLANE_WORDS = (HASHES + 63) // 64
 #: Standard deviations by which an estimate may fall short of the threshold.
 MARGIN = 4.5
+#: 64-bit words that mark where a member differs from its pivot.
+DIFFERENCE_WORDS = 8
 #: Members compared with one copy of a pivot's text.
 PER_SALT = 500
 
@@ -122,9 +124,22 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
+def marked(shingles: np.ndarray) -> np.ndarray:
+    """DIFFERENCE_WORDS words with a bit set for every shingle; different shingles may share a bit."""
+    bits = np.zeros(DIFFERENCE_WORDS * 64, np.uint8)
+    bits[shingles % np.uint64(len(bits))] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def least_union(a: Column, b: Column) -> Column:
+    """A number of shingles that two marked sets hold together at least."""
+    return sum((F.bit_count(a.getItem(k).bitwiseOR(b.getItem(k))) for k in range(DIFFERENCE_WORDS)), F.lit(0))
+
+
 def shared_shingles(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """Exact set sizes and overlap of every (a, b) pair of document ids.
 
+    `missing` marks the shingles of `b` that `a` lacks, `extra` those only `a` has.
     The text of `b` is sent once for each PER_SALT of its partners, so the
     partners of one document are spread over many tasks, and each task holds
     one set at a time.
@@ -155,14 +170,21 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame
                     for other in held:
                         found = np.searchsorted(other, distinct)
                         found[found == len(other)] = 0
-                        out.append((own, b, len(distinct), len(other), int((other[found] == distinct).sum())))
+                        common = other[found] == distinct
+                        lacked = np.ones(len(other), bool)
+                        lacked[found[common]] = False
+                        differ = marked(other[lacked]), marked(distinct[~common])
+                        out.append((own, b, len(distinct), len(other), int(common.sum()), *differ))
                 if out:
+                    *counts, missing, extra = zip(*out, strict=True)
+                    marks = [pa.array(c, pa.list_(pa.int64())) for c in (missing, extra)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["a", "b", "n_a", "n_b", "shared"]
+                        [*(pa.array(c, pa.int64()) for c in counts), *marks],
+                        ["a", "b", "n_a", "n_b", "shared", "missing", "extra"],
                     )
 
     return placed.select("id", "b", "salt", "role", "text").mapInArrow(
-        compare, "a long, b long, n_a long, n_b long, shared long"
+        compare, "a long, b long, n_a long, n_b long, shared long, missing array<long>, extra array<long>"
     )
 
 
@@ -238,30 +260,34 @@ def _left_possible(to_pivot: DataFrame, measured: DataFrame, found: DataFrame, l
     """Pairs of one bucket, still in different components, that may yet be linked.
 
     With the overlaps of both members with the pivot known, the shingles two
-    members share are at most those that both can share with the pivot plus
-    those that both can have besides it.
+    members share are at most those of the pivot that neither lacks plus those
+    that both can have besides it.
     """
-    known = measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "n_a", "shared").distinct()
+    differences = ["n_a", "n_b", "shared", "missing", "extra"]
+    known = measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), *differences).distinct()
     label = found.select(F.col("node").alias("id"), "component")
     rows = (
         to_pivot.join(known, ["id", "pivot"], "left")
         .join(label, "id", "left")
-        .select("key", "id", "pivot", "bits", "n_a", "shared", F.coalesce("component", "id").alias("component"))
+        .select("key", "id", "pivot", "bits", *differences, F.coalesce("component", "id").alias("component"))
     )
     heads = label.select(F.col("id").alias("pivot"), F.col("component").alias("head"))
     rows = stored(rows.join(heads, "pivot", "left").withColumn("head", F.coalesce("head", "pivot")), "bucket-labels")
     apart = rows.where(F.col("component") != F.col("head")).alias("x")
     others = rows.where(F.col("id") != F.col("pivot")).alias("y")
     both = F.col("x.n_a") + F.col("y.n_a")
-    besides = F.least(F.col("x.n_a") - F.col("x.shared"), F.col("y.n_a") - F.col("y.shared"))
-    bound = F.least("x.shared", "y.shared") + besides
+    of_pivot = F.least("x.shared", "y.shared", F.col("x.n_b") - least_union(F.col("x.missing"), F.col("y.missing")))
+    besides_x, besides_y = F.col("x.n_a") - F.col("x.shared"), F.col("y.n_a") - F.col("y.shared")
+    besides = F.least(besides_x, besides_y, besides_x + besides_y - least_union(F.col("x.extra"), F.col("y.extra")))
+    measured_both = F.col("x.n_a").isNotNull() & F.col("y.n_a").isNotNull()
+    possible = ~measured_both | ((of_pivot + besides) * (100 + percent) >= percent * both)
     return (
         apart.join(
             others,
             (F.col("x.key") == F.col("y.key"))
             & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.head")) | (F.col("x.id") < F.col("y.id")))
-            & F.coalesce(bound * (100 + percent) >= percent * both, F.lit(True))
+            & possible
             & (estimated_similarity(F.col("x.bits"), F.col("y.bits")) >= least),
         )
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
