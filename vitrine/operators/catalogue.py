@@ -8,7 +8,7 @@ best sellers and deep discounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import lenient_number
@@ -147,3 +147,36 @@ def review_star_trend(reviews: DataFrame) -> DataFrame:
         F.avg(star).alias("avg_star"),
         F.count_if(F.col("has_image")).alias("with_image"),
     )
+
+
+def _merged_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Successive rows of one key with equal state as one row, with the first valid_from and all crawls."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    before = F.lag("state").over(in_order)
+    numbered = rows.withColumn("changed", (~before.eqNullSafe(F.col("state"))).cast("int"))
+    numbered = numbered.withColumn("period", F.sum("changed").over(in_order))
+    return numbered.groupBy(*keys, "period").agg(
+        F.min("valid_from").alias("valid_from"), F.any_value("state").alias("state"), F.sum("crawls").alias("crawls")
+    )
+
+
+def product_history(pages: DataFrame) -> DataFrame:
+    """One row per period in which a product's price, list price and stock state stayed the same.
+
+    Rows are ordered by crawl time (landing time where it has no offset); of
+    rows with equal time the last landed counts.  Periods are first formed
+    within each day, so a product crawled very often is spread over tasks and
+    only its changes are ordered as a whole.
+    """
+    stock = lenient_number("stock_quantity")
+    state = F.struct(lenient_number("price").alias("price"), lenient_number("market_price").alias("market_price"), (stock > 0).alias("in_stock"))
+    crawls = (
+        pages.select("shop", "product_id", F.coalesce(scraped_time("scraped_at"), F.col("fetched_at")).alias("valid_from"), "page_row_id", state.alias("state"))
+        .groupBy("shop", "product_id", "valid_from")
+        .agg(F.max_by("state", "page_row_id").alias("state"), F.lit(1).cast("bigint").alias("crawls"))
+        .withColumn("day", F.to_date("valid_from"))
+    )
+    days = _merged_periods(crawls, ["shop", "product_id", "day"])
+    periods = _merged_periods(days.drop("day", "period"), ["shop", "product_id"])
+    following = F.lead("valid_from").over(Window.partitionBy("shop", "product_id").orderBy("valid_from"))
+    return periods.select("shop", "product_id", "valid_from", following.alias("valid_to"), "state.*", "crawls")

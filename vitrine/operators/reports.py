@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import round_half_up
 from vitrine.functions.pricing import discount_band, price_band, price_band_index
-from vitrine.functions.text import strip_ws
+from vitrine.functions.text import slug, strip_ws
 
 DEFAULT_SHOPS = ("shop_a", "shop_b")
 NO_BRAND = "no brand"
@@ -344,3 +344,30 @@ def approx_price_quantiles(flat: DataFrame, accuracy: int = 10_000) -> DataFrame
             F.percentile_approx("price", 0.9, accuracy).cast("double").alias("p90"),
         )
     )
+
+
+def shop_price_index(flat: DataFrame, shop: str = "shop_a", base: str = "shop_b") -> DataFrame:
+    """Per category, the price level of `shop` against `base` (100: alike) over products both sell.
+
+    Products are matched by category and name slug and weighted by the units
+    sold in both shops; a product's price in a shop is the mean of its rows
+    there.  Without units sold the index is null.
+    """
+    in_shop = F.col("source_name") == shop
+    price = F.col("price").cast("double")
+    products = (
+        flat.where(F.col("source_name").isin(shop, base) & (F.col("price") > 0))
+        .withColumn("key", slug("name"))
+        .where("key != ''")
+        .groupBy("category_name", "key")
+        .agg(
+            F.avg(F.when(in_shop, price)).alias("own"),
+            F.avg(F.when(~in_shop, price)).alias("other"),
+            F.sum(F.greatest(F.coalesce("sold_count", F.lit(0)), F.lit(0))).cast("bigint").alias("units"),
+        )
+        .where("own is not null and other is not null")
+    )
+    level = 100 * F.sum(F.col("units") * F.col("own")) / F.nullif(F.sum(F.col("units") * F.col("other")), F.lit(0.0))
+    return products.groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("matched_products"), F.sum("units").alias("units_sold"), level.alias("price_index")
+    )

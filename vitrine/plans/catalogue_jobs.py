@@ -394,3 +394,28 @@ SELECT product_id, strftime(to_timestamp(created_at) AT TIME ZONE 'UTC', '%Y-%m'
        count(*) FILTER (WHERE has_image) AS with_image
 FROM u GROUP BY 1, 2
 """
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged price, list price and stock state per shop and product."""
+    return Q.product_history(_pages(spark, tables_dir))
+
+
+PRODUCT_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT shop, product_id, page_row_id, {lenient('price')} AS price, {lenient('market_price')} AS market_price,
+         {lenient('stock_quantity')} > 0 AS in_stock,
+         coalesce(CASE WHEN regexp_matches(replace(trim(scraped_at), ' ', 'T'), '{_ISO}')
+                       THEN TRY_CAST(replace(trim(scraped_at), ' ', 'T') AS TIMESTAMPTZ) END, fetched_at) AS t
+  FROM product_pages),
+u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY shop, product_id, t ORDER BY page_row_id DESC) = 1),
+c AS (SELECT *, row_number() OVER w = 1 OR (price, market_price, in_stock) IS DISTINCT FROM
+                (lag(price) OVER w, lag(market_price) OVER w, lag(in_stock) OVER w) AS changed
+      FROM u WINDOW w AS (PARTITION BY shop, product_id ORDER BY t)),
+p AS (SELECT *, sum(changed::INT) OVER (PARTITION BY shop, product_id ORDER BY t) AS period FROM c)
+SELECT shop, product_id, min(t) AS valid_from,
+       lead(min(t)) OVER (PARTITION BY shop, product_id ORDER BY min(t)) AS valid_to,
+       any_value(price) AS price, any_value(market_price) AS market_price, any_value(in_stock) AS in_stock,
+       count(*) AS crawls
+FROM p GROUP BY shop, product_id, period
+"""

@@ -362,3 +362,8 @@ GROUP BY category_name
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile price per category."""
     return R.approx_price_quantiles(_flat(spark, tables_dir))
+
+
+def shop_price_index(spark: SparkSession, tables_dir: str, shop: str = "shop_a", base: str = "shop_b") -> DataFrame:
+    """Price level of one shop against the other per shared category, weighted by units sold."""
+    return R.shop_price_index(_flat(spark, tables_dir), shop, base)
