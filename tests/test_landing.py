@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
+from vitrine.operators import unified as U
 from vitrine.operators.unified import UNIFIED_FIELDS
 from vitrine.plans import landing_jobs as J
 from vitrine.plans import payload_jobs as PJ
+from vitrine.plans.sql_text import CONSOLIDATED
 
 SCALES = ["sf0.01", "odd"]
 
@@ -51,3 +53,30 @@ def test_catalogue_refresh_runs_end_to_end(spark, scratch):
     assert counts["clean_catalog"] == counts["products"] == counts["flat_products"]
     assert counts["ingested"] == duck(tables, "SELECT count(*) AS n FROM (SELECT DISTINCT shop, product_id FROM product_pages)")["n"][0]
     assert counts["oos_rate"] > 0 and counts["price_range"] > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_enriched_catalogue_carries_reviews_comments_and_variants(spark, scale, scratch):
+    tables = f"{data_root()}/{scale}"
+    got = J.enriched_catalogue(spark, tables, out_dir=scratch + "/out")
+    reviews = f"({PJ.ENRICH_REVIEWS_SQL})"
+    sql = f"""
+      SELECT k.shop, k.product_id, k.page_row_id,
+             CASE WHEN k.shop = 'shop_b' THEN v.price WHEN k.feed = 'a_deep' THEN d.price ELSE l.price END AS price,
+             CASE WHEN k.shop = 'shop_b' THEN v.price_min ELSE l.price_min END AS price_min,
+             CASE WHEN k.shop = 'shop_b' THEN v.discount_percent ELSE l.discount_percent END AS discount_percent,
+             CASE WHEN k.shop = 'shop_b' THEN NULL WHEN k.feed = 'a_deep' THEN coalesce(r.review_count, d.review_count)
+                  ELSE k.rating_total END AS review_count,
+             CASE WHEN k.feed = 'a_deep' THEN r.with_image END AS comment_with_image_count,
+             CASE WHEN k.feed = 'a_deep' THEN coalesce(c.n, d.comment_count) END AS comment_count
+      FROM ({CONSOLIDATED}) k
+      LEFT JOIN ({PJ.MAP_LISTING_SQL}) l USING (page_row_id)
+      LEFT JOIN ({PJ.ENRICH_DETAIL_SQL}) d USING (page_row_id)
+      LEFT JOIN ({PJ.VARIANT_ROLLUP_SQL}) v USING (page_row_id)
+      LEFT JOIN {reviews} r ON r.product_id = k.product_id
+      LEFT JOIN (SELECT product_id, count(*) AS n FROM product_comments GROUP BY 1) c ON c.product_id = k.product_id"""
+    columns = ["shop", "product_id", "page_row_id", "price", "price_min", "discount_percent", "review_count", "comment_with_image_count", "comment_count"]
+    assert_same(got.select(*columns), tables, sql)
+    copy = spark.read.parquet(scratch + "/out/keyed_copy")
+    assert copy.columns == [*U.EXPORT_COLUMNS, *(f"{c}_json" for c in U.EXPORT_JSON)]
+    assert copy.count() == got.count() and copy.where("source = 'shop_a' and variants_json is null").count() == 0

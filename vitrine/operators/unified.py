@@ -3,7 +3,7 @@
 Shop A: listing rows, plus for deep-crawl rows the newest detail response, the
 review summary and the latest comments of the product.  Shop B: storefront
 rows with their variants rolled up.  Each shop's record is one projection
-over its landed rows plus left joins to per-product (or per-row) aggregates.
+over its landed rows plus a left join to per-product (or per-row) aggregates.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from vitrine.functions.pricing import has_voucher, offer_discount
 from vitrine.functions.text import scraper_text, split_tags
 from vitrine.functions.urls import absolute_url, absolute_urls
 from vitrine.operators import payloads as P
+from vitrine.session import stored
 
 UNIFIED_FIELDS = [
     "source", "scraped_at", "crawl_category_id", "crawl_category_key", "crawl_category_name", "name",
@@ -27,6 +28,16 @@ UNIFIED_FIELDS = [
     "description_html", "available", "data_availability",
 ]
 
+# Columns of the flat export, and the nested fields it keeps as JSON text.
+EXPORT_COLUMNS = [
+    "source", "product_id", "sku", "name", "english_name", "brand", "brand_id", "url", "handle", "image",
+    "num_images", "market_price", "price", "discount_percent", "has_voucher", "voucher_text", "price_min",
+    "price_max", "rating_average", "sold_count", "sold_count_30d", "comment_count", "comment_with_image_count",
+    "review_count", "category_path", "product_type", "tags", "stock_quantity", "num_variants", "promotion_text",
+    "announce_number", "available", "crawl_category_key", "crawl_category_name", "scraped_at",
+]
+EXPORT_JSON = ["star_breakdown", "images", "variants", "reviews", "comments", "category_breadcrumb", "data_availability"]
+
 VARIANT_FIELDS = (
     "struct<variant_id:bigint,sku:string,barcode:string,title:string,option1:string,option2:string,"
     "option3:string,price:bigint,compare_at_price:bigint,discount_percent:int,has_voucher:boolean,"
@@ -51,11 +62,15 @@ def _finish(records: DataFrame) -> DataFrame:
 def shop_a_records(
     pages: DataFrame, details: DataFrame, reviews: DataFrame, comments: DataFrame, deep_feed: str = "a_deep"
 ) -> DataFrame:
-    """Unified records of shop A, one per landed row; deep-crawl rows carry detail, reviews and comments."""
+    """Unified records of shop A, one per landed row; deep-crawl rows carry detail, reviews and comments.
+
+    Only deep-crawl rows take part in the join.  What it adds is stored first as
+    one row per product, so Spark can split the rows of a product crawled very often.
+    """
     rows = pages.where(F.col("shop") == P.SHOP_A)
     is_deep = F.col("feed") == deep_feed
     d = P.latest_details(details).select(
-        F.col("product_id").alias("d_pid"),
+        F.col("product_id").alias("pid"),
         F.col("gallery").alias("d_gallery"),
         F.col("comment_total").alias("d_comments"),
         F.col("rating_average").alias("d_rating"),
@@ -67,7 +82,7 @@ def shop_a_records(
         F.col("announce_number").alias("d_announce"),
     )
     r = P.enrich_reviews(reviews).select(
-        F.col("product_id").alias("r_pid"),
+        F.col("product_id").alias("pid"),
         F.col("review_count").alias("r_count"),
         F.col("with_image").alias("r_with_image"),
         F.create_map(*[x for s in range(1, 6) for x in (F.lit(str(s)), F.col(f"star_{s}"))]).alias("r_stars"),
@@ -81,7 +96,7 @@ def shop_a_records(
         ).alias("r_latest"),
     )
     c = P.enrich_comments(comments).select(
-        F.col("product_id").alias("c_pid"),
+        F.col("product_id").alias("pid"),
         F.col("comments_total").alias("c_total"),
         F.transform(
             F.coalesce("latest", F.array()),
@@ -91,12 +106,11 @@ def shop_a_records(
             ),
         ).alias("c_latest"),
     )
-    joined = (
-        rows.join(d, (F.col("product_id") == F.col("d_pid")) & is_deep, "left")
-        .join(r, (F.col("product_id") == F.col("r_pid")) & is_deep, "left")
-        .join(c, (F.col("product_id") == F.col("c_pid")) & is_deep, "left")
-    )
-    price = F.coalesce(digits_number("price"), F.col("d_price"))
+    extras = stored(d.join(r, "pid", "full").join(c, "pid", "full"), "product-extras")
+    deep = rows.where(is_deep).join(extras, F.col("product_id") == F.col("pid"), "left")
+    joined = deep.unionByName(rows.where(~F.coalesce(is_deep, F.lit(False))), allowMissingColumns=True)
+    listed = digits_number("price")
+    price = F.coalesce(listed, F.col("d_price"))
     market = digits_number("market_price")
     own_pct = digits_number("discount_percent").try_cast("int")
     listing_images = F.when(F.col("image").isNull(), F.array().cast("array<string>")).otherwise(
@@ -123,10 +137,10 @@ def shop_a_records(
         F.when(F.size(F.coalesce("d_gallery", F.array())) > 0, F.col("d_gallery")).otherwise(listing_images).alias("images"),
         price.alias("price"),
         market.alias("market_price"),
-        F.coalesce(own_pct, offer_discount(market, price)).alias("discount_percent"),
-        has_voucher(market, price).alias("has_voucher"),
+        F.coalesce(own_pct, offer_discount(market, listed)).alias("discount_percent"),
+        has_voucher(market, listed).alias("has_voucher"),
         F.when(F.size(F.coalesce("d_coupons", F.array())) > 0, F.array_join("d_coupons", "; ")).alias("voucher_text"),
-        price.alias("price_min"),
+        listed.alias("price_min"),
         market.alias("price_max"),
         F.coalesce("d_rating", "rating_average").alias("rating_average"),
         digits_number("sold_count").alias("sold_count"),
@@ -235,3 +249,18 @@ def shop_b_records(pages: DataFrame, variants: DataFrame) -> DataFrame:
         "available",
     )
     return _finish(record)
+
+
+def export_layout(records: DataFrame) -> DataFrame:
+    """Unified records as flat columns plus their nested fields as JSON text (`<field>_json`, null when empty)."""
+    flat = {
+        "num_images": F.coalesce(F.size("images"), F.lit(0)),
+        "num_variants": F.coalesce(F.size("variants"), F.lit(0)),
+        "tags": F.when(F.size("tags") > 0, F.array_join("tags", "|")),
+        "has_voucher": F.col("has_voucher").cast("int"),
+        "available": F.col("available").cast("int"),
+    }
+    return records.select(
+        *(flat.get(c, F.col(c)).alias(c) for c in EXPORT_COLUMNS),
+        *(F.when(F.size(c) > 0, F.to_json(c)).alias(f"{c}_json") for c in EXPORT_JSON),
+    )

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning as C
+from vitrine.operators import dedupe as D
 from vitrine.operators import reports as R
 from vitrine.operators import unified as U
 from vitrine.operators import warehouse as W
 from vitrine.plans.catalogue_jobs import INGEST_COLUMNS, append_unseen, consolidated_export
-from vitrine.session import committed_batches, materialize, read_table, run_dir, write_once
+from vitrine.session import committed_batches, materialize, read_table, run_dir, stored, write_once
 from vitrine.sources import lake
-from vitrine.sources.text_files import write_flat_tsv, write_jsonl, write_report
+from vitrine.sources.text_files import write_csv, write_flat_tsv, write_jsonl, write_report
 
 
 def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
@@ -70,6 +71,34 @@ def land_shop_b_catalog(spark: SparkSession, tables_dir: str, store: str | None
     return read_landed(spark, target, records.schema)
 
 
+def enriched_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One full record per shop and product id, with its details, reviews, comments and variants.
+
+    The feeds are consolidated first, so only kept rows are enriched.  Writes the
+    records as JSON lines, their flat columns as CSV, and a Parquet copy keyed
+    on shop and product id that also holds the nested fields as JSON text.
+    """
+    out = out_dir or run_dir(spark, "enriched_catalogue")
+    kept = stored(D.consolidate_feeds(read_table(spark, tables_dir, "product_pages")), "kept-pages")
+    shop_a = U.shop_a_records(
+        kept,
+        read_table(spark, tables_dir, "product_details"),
+        read_table(spark, tables_dir, "product_reviews"),
+        read_table(spark, tables_dir, "product_comments"),
+    )
+    shop_b = U.shop_b_records(kept, read_table(spark, tables_dir, "product_variants"))
+    records = stored(shop_a.unionByName(shop_b), "enriched-records")
+    write_jsonl(records, f"{out}/records")
+    export = U.export_layout(records)
+    write_csv(export.select(*U.EXPORT_COLUMNS), f"{out}/export_csv")
+    lake.upsert_keyed(None, export, ["source", "product_id"], f"{out}/keyed_copy")
+    return records.select(
+        F.col("source").alias("shop"), "product_id", "page_row_id", "name", "price", "market_price", "discount_percent",
+        "price_min", "price_max", "stock_quantity", "sold_count", "rating_average", "review_count", "comment_count",
+        "comment_with_image_count", "category_path", F.size("variants").cast("bigint").alias("num_variants"),
+    )
+
+
 def clean_to_staged(clean: DataFrame) -> DataFrame:
     """The clean catalogue in the staging shape of the warehouse load."""
     return C.staging_defaults(
