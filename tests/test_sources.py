@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from vitrine.sources import lake
+from vitrine.sources import lake, text_files
 
 
 def test_upsert_replaces_rows_with_equal_keys(spark, scratch):
@@ -31,3 +31,15 @@ def test_external_tables_and_counts(spark, scratch):
     assert sorted(r[0] for r in listings["t"].collect()) == ["category_id=0", "category_id=1", "category_id=2"]
     counts = {r.table_name: r.total_rows for r in lake.table_counts({"t": spark.table("vitrine_test.t"), "d": df}).collect()}
     assert counts == {"t": 30, "d": 30}
+
+
+def test_line_breaks_survive_delimited_text(spark, scratch):
+    name = "two\nlines\r\nand a\ttab, \"quoted\""
+    row = [None] * len(text_files.FLAT_COLUMNS)
+    row[0], row[1], row[4] = 7, name, ""
+    flat = spark.createDataFrame([tuple(row)], text_files.FLAT_SCHEMA)
+    text_files.write_flat_tsv(flat, scratch + "/tsv")
+    assert [tuple(r) for r in text_files.read_flat_tsv(spark, scratch + "/tsv").collect()] == [tuple(row)]
+    report = spark.createDataFrame([(name, 3)], "name string, n long")
+    text_files.write_report(report, scratch + "/report", header=False)
+    assert text_files.read_report(spark, scratch + "/report", ["name", "n"], {"n": "bigint"}).collect() == report.collect()

@@ -16,7 +16,7 @@ from vitrine.functions.urls import absolute_url, absolute_urls
 from vitrine.operators import cleaning as C
 from vitrine.operators import payloads as P
 from vitrine.plans.sql_text import cleaner, digits, lenient, scraper, strip
-from vitrine.session import read_table
+from vitrine.session import read_table, stored
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,8 +340,10 @@ AVAILABILITY_FLAGS_SQL = _availability_sql()
 
 
 def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed rows in the flat export layout."""
-    return P.flatten_catalog(_pages(spark, tables_dir), read_table(spark, tables_dir, "product_variants"))
+    """Landed rows in the flat export layout; the written export also holds the nested values as JSON text."""
+    variants = read_table(spark, tables_dir, "product_variants")
+    flat = stored(P.flatten_catalog(_pages(spark, tables_dir), variants, with_json=True), "flat-catalogue")
+    return flat.drop("images_json", "deal_json")
 
 
 FLATTEN_CATALOG_SQL = f"""

@@ -44,6 +44,16 @@ FLAT_SCHEMA = StructType([StructField(n, t, True) for n, t in FLAT_COLUMNS])
 # quoted empty fields ("") read as ''.
 _NULL_MARKER = "\u0001null\u0001"
 
+# Line breaks and the control characters that stand for them in delimited text,
+# so that every row is one line and files can be split between tasks.
+_BREAKS, _MARKS = "\n\r", "\u001e\u001d"
+
+
+def _translated(df: DataFrame, old: str, new: str) -> DataFrame:
+    """The rows with characters of all text columns replaced one by one."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*(F.translate(F.col(c), old, new).alias(c) if c in texts else F.col(c) for c in df.columns))
+
 
 def write_report(
     df: DataFrame,
@@ -54,10 +64,10 @@ def write_report(
 ) -> None:
     """Write a report as delimited text into a new folder (an existing one is refused, never replaced).
 
-    Fields holding the separator, quotes or line breaks are quoted, so the
-    text reads back unchanged.  `partition_by` writes one sub-folder per value.
+    Fields holding the separator or quotes are quoted, and line breaks are
+    marked, so the text reads back unchanged with `read_report`.  `partition_by` writes one sub-folder per value.
     """
-    writer = df.write.mode("errorifexists").option("header", header).option("sep", sep)
+    writer = _translated(df, _BREAKS, _MARKS).write.mode("errorifexists").option("header", header).option("sep", sep)
     writer = writer.option("escape", '"').option("ignoreLeadingWhiteSpace", False)
     writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
@@ -98,12 +108,12 @@ def read_report(
     if dir_column:
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
         cols.append(F.regexp_replace(folder, r"^[^=]*=", "").alias(dir_column))
-    return rows.select(*cols)
+    return _translated(rows.select(*cols), _MARKS, _BREAKS)
 
 
 def write_flat_tsv(flat: DataFrame, path: str) -> None:
-    """Write the flat product table as headerless tab text in its fixed 17-column order."""
-    writer = flat.select(*[n for n, _ in FLAT_COLUMNS]).write.mode("errorifexists").option("sep", "\t")
+    """Write the flat product table as headerless tab text in its fixed 17-column order, line breaks marked."""
+    writer = _translated(flat.select(*[n for n, _ in FLAT_COLUMNS]), _BREAKS, _MARKS).write.mode("errorifexists").option("sep", "\t")
     writer = writer.option("header", False).option("ignoreLeadingWhiteSpace", False)
     writer.option("ignoreTrailingWhiteSpace", False).csv(path)
 
@@ -111,9 +121,10 @@ def write_flat_tsv(flat: DataFrame, path: str) -> None:
 def read_flat_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless 17-column tab text; a bad number or a missing field becomes null.
 
-    A quoted empty field reads as '', an unquoted one as null.
+    A quoted empty field reads as '', an unquoted one as null; marked line
+    breaks are restored.
     """
-    return (
+    rows = (
         spark.read.schema(FLAT_SCHEMA)
         .option("nullValue", _NULL_MARKER)
         .option("sep", "\t")
@@ -123,6 +134,7 @@ def read_flat_tsv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return _translated(rows, _MARKS, _BREAKS)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
