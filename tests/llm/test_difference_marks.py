@@ -1,0 +1,17 @@
+"""The bound that rules out candidate pairs never falls below what two sets really share."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from vitrine.llm.near_duplicates import least_union, marked
+
+
+def test_marked_sets_hold_no_more_than_their_union(spark):
+    draw = np.random.default_rng(3)
+    pairs = [(draw.integers(0, 3000, n, np.uint64), draw.integers(0, 3000, m, np.uint64)) for n, m in [(0, 0), (0, 5), (40, 60), (2000, 900)]]
+    rows = [(marked(a).tolist(), marked(b).tolist(), len(np.union1d(a, b))) for a, b in pairs]
+    got = spark.createDataFrame(rows, "a array<long>, b array<long>, n int").select(least_union(F.col("a"), F.col("b")).alias("least"), "n").collect()
+    assert all(r.least <= r.n for r in got)
+    assert got[0].least == 0 and got[1].least > 0 and got[2].least > 80
