@@ -19,6 +19,7 @@ from vitrine.functions.pricing import has_voucher, offer_discount
 from vitrine.functions.text import scraper_text, split_tags, strip_ws
 from vitrine.functions.urls import absolute_url
 from vitrine.operators.dedupe import pick_per_key
+from vitrine.session import stored
 
 SHOP_A = "shop_a"
 SHOP_B = "shop_b"
@@ -113,7 +114,8 @@ def enrich_detail(pages: DataFrame, details: DataFrame, feed: str = "a_deep") ->
         scraper_text("category_path", max_len=None).alias("category_path"),
         *[listing[c].alias(c) for c in ("images", "price", "stock_quantity")],
     )
-    d = latest_details(details).select(
+    # Stored, so the join has exchanges of its own and Spark can split a hot product's rows.
+    d = stored(latest_details(details), "latest-details").select(
         "product_id",
         F.col("gallery").alias("d_gallery"),
         F.col("comment_total").alias("d_comments"),
