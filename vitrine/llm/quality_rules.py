@@ -125,7 +125,8 @@ def judged(docs: DataFrame, model: bytes) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     usual = rows.where(~F.col("base_failed")).groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_usual") for m in MEASURES)
+        # Rounded, so that exact quartiles hold few distinct values and any run finds the same bands.
+        *(F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(f"{m}_usual") for m in MEASURES)
     )
     # Written, so that Spark knows its size and need not deal the documents out by language.
     usual = stored(usual, "usual-measures")
