@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from vitrine.sources import lake, text_files
+from vitrine.sources import jdbc, lake, text_files
 
 
 def test_upsert_replaces_rows_with_equal_keys(spark, scratch):
@@ -43,3 +44,29 @@ def test_line_breaks_survive_delimited_text(spark, scratch):
     report = spark.createDataFrame([(name, 3)], "name string, n long")
     text_files.write_report(report, scratch + "/report", header=False)
     assert text_files.read_report(spark, scratch + "/report", ["name", "n"], {"n": "bigint"}).collect() == report.collect()
+
+
+def test_replaced_tables_hold_only_the_newest_rows(spark, scratch):
+    one = spark.createDataFrame([(1, "a", 10), (2, None, None)], "id int, name string, category_id bigint")
+    two = spark.createDataFrame([(3, "c", 10)], "id int, name string, category_id bigint")
+    parts = {"t": "category_id"}
+    first = lake.replace_tables(spark, "vitrine_replaced", {"t": one, "u": one}, scratch, parts)["t"]
+    assert first.schema["category_id"].dataType.simpleString() == "bigint"
+    lake.replace_tables(spark, "vitrine_replaced", {"t": two, "u": two.drop("name")}, scratch, parts)
+    assert [tuple(r) for r in spark.table("vitrine_replaced.t").collect()] == [(3, "c", 10)]
+    assert spark.table("vitrine_replaced.u").columns == ["id", "category_id"]
+    assert {r.id for r in first.collect()} == {1, 2}
+
+
+def test_failed_refresh_keeps_every_table(spark, scratch):
+    good = spark.createDataFrame([(1,)], "id int")
+    lake.replace_tables(spark, "vitrine_kept", {"a": good, "b": good}, scratch)
+    broken = good.selectExpr("raise_error('made up for the test') AS id")
+    with pytest.raises(Exception, match="made up for the test"):
+        lake.replace_tables(spark, "vitrine_kept", {"a": good.selectExpr("id + 1 AS id"), "b": broken}, scratch)
+    assert spark.table("vitrine_kept.a").first().id == 1
+
+
+def test_columns_are_quoted_for_their_database(spark):
+    assert jdbc.quoted(spark, "jdbc:mysql://host/shop", "ID") == "`ID`"
+    assert jdbc.quoted(spark, "jdbc:derby:memory:shop", "ID") == '"ID"'

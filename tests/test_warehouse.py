@@ -54,8 +54,12 @@ def test_publish_tables_keeps_other_partitions(spark):
 def test_legacy_layouts(spark, scale, scratch):
     tables = f"{data_root()}/{scale}"
     assert_same(J.legacy_flat_layouts(spark, tables, out_dir=scratch), tables, J.LEGACY_FLAT_LAYOUTS_SQL)
-    wide = spark.read.parquet(scratch + "/flat_11")
+    # A rerun under the same names replaces both tables.
+    assert_same(J.legacy_flat_layouts(spark, tables, out_dir=scratch), tables, J.LEGACY_FLAT_LAYOUTS_SQL)
+    assert_same(spark.table(f"{J.LEGACY}.flat_8"), tables, J.LEGACY_FLAT_LAYOUTS_SQL)
+    wide = spark.table(f"{J.LEGACY}.flat_11")
     assert wide.columns == W.FLAT_11
+    assert_same(wide.select(*W.FLAT_8), tables, J.LEGACY_FLAT_LAYOUTS_SQL)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -69,12 +73,13 @@ def test_search_table(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_load_warehouse_keeps_staged_rows(spark, scale, scratch):
     tables = f"{data_root()}/{scale}"
+    J.load_warehouse(spark, tables, out_dir=scratch)
     fact = J.load_warehouse(spark, tables, out_dir=scratch)
     staged = duck(tables, "SELECT count(*) AS n FROM warehouse_products WHERE trim(source_name) <> '' "
                   "AND trim(category_name) <> '' AND trim(brand_name) <> ''")["n"][0]
     assert fact.count() == staged
     assert fact.select("id").distinct().count() == fact.count()
-    dims = {t: spark.read.parquet(f"{scratch}/{t}") for t in W.DIMENSIONS}
+    dims = {t: spark.table(f"{J.WAREHOUSE}.{t}") for t in W.DIMENSIONS}
     flat = W.flatten_star(fact, dims)
     assert flat.count() == staged
 
@@ -90,8 +95,9 @@ def test_build_dimensions(spark, scale, scratch):
     per = dims.groupBy("dimension").agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"))
     for row in per.collect():
         assert row["ids"] == row["n"] and row["lo"] >= 1
-    again = J.build_dimensions(spark, tables, out_dir=scratch + "/rerun")
+    again = J.build_dimensions(spark, tables, out_dir=scratch)
     assert again.count() == dims.count()
+    assert sum(spark.table(f"{J.DIMENSIONS}.{t}").count() for t in W.DIMENSIONS) == dims.count()
 
 
 def test_sequence_ids_are_consecutive(spark):

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning as C
 from vitrine.operators import warehouse as W
-from vitrine.session import materialize, read_table, run_dir
+from vitrine.session import materialize, read_table, run_dir, stored
 from vitrine.sources import lake
 from vitrine.sources.text_files import write_flat_tsv
 
 FLAT = "warehouse_products"
 DATABASE = "vitrine"
+#: Catalog databases whose tables a rerun replaces.
+WAREHOUSE = "vitrine_warehouse"
+DIMENSIONS = "vitrine_dimensions"
+LEGACY = "vitrine_legacy"
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +29,7 @@ def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_star(star: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Write the star as Parquet (fact partitioned by category_id), replacing earlier content."""
+    """Write the star as Parquet (fact partitioned by category_id) in new folders below `out`."""
     paths = {}
     for table, df in star.items():
         paths[table] = f"{out}/{table}"
@@ -33,30 +37,32 @@ def write_star(star: dict[str, DataFrame], out: str) -> dict[str, str]:
     return paths
 
 
-def load_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the clean catalogue and fully refresh the star: dimensions with new ids, then the fact."""
+def load_warehouse(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = WAREHOUSE
+) -> DataFrame:
+    """Stage the clean catalogue and fully refresh the star: dimensions with new ids, then the fact.
+
+    The tables sources, categories, brands and products of `database` are replaced.
+    """
     out = out_dir or run_dir(spark, "load_warehouse")
-    staged = materialize(C.staging_defaults(_flat(spark, tables_dir)))
+    staged = stored(C.staging_defaults(_flat(spark, tables_dir)), "staged-products")
     dims = {t: materialize(d) for t, d in W.build_dimensions(staged).items()}
-    fact = W.build_fact(staged, dims)
-    paths = write_star({"products": fact, **dims}, out)
-    return spark.read.parquet(paths["products"]).withColumn("category_id", F.col("category_id").cast("bigint"))
+    star = {**dims, "products": W.build_fact(staged, dims)}
+    return lake.replace_tables(spark, database, star, out, {"products": "category_id"})["products"]
 
 
-def build_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the three dimension tables with the distinct names and new surrogate ids."""
+def build_dimensions(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = DIMENSIONS
+) -> DataFrame:
+    """Replace the three dimension tables of `database` with the distinct names and new surrogate ids."""
     out = out_dir or run_dir(spark, "build_dimensions")
     staged = _flat(spark, tables_dir).select("source_name", "category_name", "brand_name")
-    dims = W.build_dimensions(staged)
-    parts = []
-    for table, (_, name_col) in W.DIMENSIONS.items():
-        lake.write_parquet(dims[table], f"{out}/{table}")
-        parts.append(
-            spark.read.parquet(f"{out}/{table}").select(
-                F.lit(table).alias("dimension"), F.col(name_col).alias("name"), "id"
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    dims = lake.replace_tables(spark, database, W.build_dimensions(staged), out)
+    sources, categories, brands = (
+        dims[table].select(F.lit(table).alias("dimension"), F.col(name_col).alias("name"), "id")
+        for table, (_, name_col) in W.DIMENSIONS.items()
+    )
+    return sources.unionByName(categories).unionByName(brands)
 
 
 def export_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,8 +75,8 @@ def export_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "export_lake")
     star = W.split_star(_flat(spark, tables_dir))
     paths = write_star(star, f"{out}/star")
-    stored = {t: spark.read.parquet(p) for t, p in paths.items()}
-    flat = materialize(W.flatten_star(stored["products"], stored))
+    written = {t: spark.read.parquet(p) for t, p in paths.items()}
+    flat = stored(W.flatten_star(written["products"], written), "flat-products")
     lake.write_parquet(flat, f"{out}/flat_products", partition_by="category_id")
     write_flat_tsv(flat, f"{out}/flat_products_tsv")
     tables = {t: (p, "category_id" if t == "products" else None) for t, p in paths.items()}
@@ -105,15 +111,14 @@ def publish_tables(spark: SparkSession, tables_dir: str, table: str = "published
 PUBLISH_TABLES_SQL = f"SELECT {', '.join(PUBLISH_COLUMNS)} FROM warehouse_products"
 
 
-def legacy_flat_layouts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the older 8-column flat table (replacing it) and the 11-column one beside it; return the 8 columns."""
+def legacy_flat_layouts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = LEGACY
+) -> DataFrame:
+    """Replace the older 8-column flat table and the 11-column one beside it; return the 8 columns."""
     out = out_dir or run_dir(spark, "legacy_flat_layouts")
     star = W.split_star(_flat(spark, tables_dir))
-    wide = materialize(W.flatten_star(star["products"], star, layout=11))
-    lake.write_parquet(wide, f"{out}/flat_11")
-    narrow = wide.select(*W.FLAT_8)
-    lake.write_parquet(narrow, f"{out}/flat_8")
-    return spark.read.parquet(f"{out}/flat_8")
+    wide = stored(W.flatten_star(star["products"], star, layout=11), "flat-products")
+    return lake.replace_tables(spark, database, {"flat_11": wide, "flat_8": wide.select(*W.FLAT_8)}, out)["flat_8"]
 
 
 LEGACY_FLAT_LAYOUTS_SQL = f"SELECT {', '.join(W.FLAT_8)} FROM warehouse_products"

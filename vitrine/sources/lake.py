@@ -1,11 +1,14 @@
 """Lake sinks and catalog registration: Parquet tables, keyed copies, managed and external tables.
 
 Sinks write into new folders and refuse existing ones: a refresh writes a
-complete new snapshot next to the old one instead of deleting it.
+complete new snapshot next to the old one instead of deleting it, and catalog
+names are moved to the new snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,27 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
         df.write.mode("errorifexists").parquet(path)
 
 
+def replace_tables(
+    spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str, partition_by: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Replace the content of catalog tables that are always read as a whole; returns the new content.
+
+    Every table is written as a complete snapshot in a new folder below `root`.
+    Once all are written, each name in `database` (a view of its newest
+    snapshot) is moved, so a failed refresh leaves all names as they were and
+    running queries keep the snapshot they began with.  `partition_by` maps a
+    table to its partition column, which must hold numbers.
+    """
+    run = uuid.uuid4().hex
+    for name, df in tables.items():
+        write_parquet(df, f"{root}/{name}/{run}", (partition_by or {}).get(name))
+    ensure_database(spark, database)
+    for name, df in tables.items():
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{root}/{name}/{run}`")
+    return {name: spark.table(f"`{database}`.`{name}`") for name in tables}
+
+
 def upsert_keyed(current: DataFrame | None, updates: DataFrame, keys: list[str], out_path: str) -> None:
     """Write a new snapshot of a keyed table: rows of `updates` replace rows with the same key.
 
