@@ -231,6 +231,15 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality_rules.good_documents(empty, tokenizer_model()).count() == 0
 
 
+@needs_tokenizers
+def test_copies_of_a_text_do_not_set_what_is_usual(spark):
+    # Made-up junk, copied until it fills most of its language.
+    junk = " ".join(f"{k:x}\u2603{k * k:x}" for k in range(60))
+    rows = [(k, " ".join(prose(100 + k, 100)), "fr") for k in range(30)] + [(100 + k, junk, "fr") for k in range(70)]
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_model())
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(30))
+
+
 def test_mixture_meets_its_weights(spark, docs, empty):
     rows = spark.range(4000).selectExpr("id as doc_id", "'one two three' as text", "if(id < 3600, 'large', concat('s', id % 4)) as source")
     weights = source_mixture.source_weights({"large": 10_800, "s0": 300, "s1": 300, "s2": 300, "s3": 300}, 0.9, 3.0)

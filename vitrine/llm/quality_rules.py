@@ -2,7 +2,7 @@
 
 Junk is cut into unusually many or few tokens, falls back to single bytes or
 repeats few tokens.  What is usual differs by language, so the accepted bands
-are taken from all documents of each language.
+are taken from all distinct texts of each language.
 """
 
 from __future__ import annotations
@@ -118,13 +118,15 @@ def judged(docs: DataFrame, model: bytes) -> DataFrame:
     A text fails the base rule with fewer than 20 words, or with more than 30
     percent of its words in repeated windows.  It is rejected besides when a
     tokeniser measure lies more than BAND quartile distances off the median of
-    its language (documents without one are a group of their own).  Null texts
-    count as empty.  `model` is the content of a sentencepiece model file.
+    its language (documents without one are a group of their own).  Quartiles
+    are taken over distinct texts, so that no text sets them by its copies.
+    Null texts count as empty.  `model` is the content of a sentencepiece model file.
     """
     rows = stored(measures(docs, model), "quality-measures")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    usual = rows.where(~F.col("base_failed")).groupBy("lang").agg(
+    texts = rows.where(~F.col("base_failed")).select("lang", "_text_hash", *MEASURES).distinct()
+    usual = texts.groupBy("lang").agg(
         # Rounded, so that exact quartiles hold few distinct values and any run finds the same bands.
         *(F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(f"{m}_usual") for m in MEASURES)
     )
