@@ -17,6 +17,16 @@ def test_misnested_tags_and_references():
     assert kept_text(root, [], []) == "One&two three a b <end"
 
 
+def test_attributes_are_read_whole():
+    root = parsed(
+        """<p data-hidden="false">See <a href="/wiki/Hidden_Markov_model" title="The hidden cost">the model</a>
+        <a href=/hidden/way>and way</a> <b hidden>not</b><b class=x hidden="">this</b><b aria-hidden='true'>nor</b></p>
+        <p width="9" data-testid="footer" ID = main class='post "body"'>end</p>"""
+    )
+    assert kept_text(root, [], []) == "See the model and way end"
+    assert [e.names for e in judged_elements(root)] == [{"p"}, {"p", "main", "post", "body"}]
+
+
 def test_left_out_elements_take_all_below_along():
     root = parsed("<div><p>a</p><p>b</p></div><div><p>c</p></div>")
     elements = judged_elements(root)
