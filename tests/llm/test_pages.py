@@ -35,6 +35,12 @@ def test_left_out_elements_take_all_below_along():
     assert kept_text(root, elements, scores) == "a"
 
 
+def test_copies_do_not_crowd_out_training_pages(spark):
+    rows = [(f"<p>{k % 50}</p>" if k < 15_000 else f"<p>{k}</p>",) for k in range(15_150)] + [(None,)]
+    chosen = [r.html for r in page_text.training_pages(spark.createDataFrame(rows, "html string")).collect()]
+    assert len(chosen) == len(set(chosen)) == page_text.TRAINING_PAGES
+
+
 def test_model_separates_unseen_layouts(spark):
     article = "".join(f"<p>{' '.join(SENTENCES[k : k + 4])}</p>" for k in range(0, 16, 4))
     page = f"""<header><a href=/>Home</a></header><div class=sidebar><ul><li><a href=x>Next</a></ul></div>

@@ -92,6 +92,14 @@ def labelled_elements(html: str, marks: set[str]) -> list[tuple[float, list[floa
     return [(float(main[id(e)][0] > main[id(e)][1]), row) for e, row in zip(elements, features(elements), strict=True)]
 
 
+def training_pages(pages: DataFrame) -> DataFrame:
+    """(html) of TRAINING_PAGES different pages, those with the smallest hashes."""
+    known = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    # Chosen by hash alone, so that only the chosen pages are moved.
+    chosen = known.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES)
+    return known.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).orderBy("hash").limit(TRAINING_PAGES).select("html")
+
+
 def trained(pages: DataFrame) -> GBTClassificationModel | None:
     """The model, from layouts of the sentences of TRAINING_PAGES pages; None where no page has any."""
 
@@ -109,8 +117,7 @@ def trained(pages: DataFrame) -> GBTClassificationModel | None:
                 labels, values = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array(values, pa.list_(pa.float64()))], ["label", "row"])
 
-    sample = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
-    rows = stored(sample.repartition(8).mapInArrow(compose, "label double, row array<double>"), "page-layouts")
+    rows = stored(training_pages(pages).repartition(8).mapInArrow(compose, "label double, row array<double>"), "page-layouts")
     if rows.select("label").distinct().count() < 2:
         return None
     data = rows.select("label", array_to_vector("row").alias("features"))
