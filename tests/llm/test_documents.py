@@ -160,6 +160,30 @@ def test_licences_found_by_phrase_and_by_wording(spark, docs, empty):
     assert licence_scan.licence_labels(docs).count() == len(documents()) and licence_scan.licence_labels(empty).count() == 0
 
 
+def test_related_licences_are_told_apart(spark):
+    cc = "This work is licensed under the Creative Commons {} License. To view a copy of this license, visit http://creativecommons.org/licenses/{}/ or send a letter to Creative Commons."
+    gnu = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software "
+        "Foundation; either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be "
+        "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+    )
+    texts = {
+        "cc-by": cc.format("Attribution 4.0 International", "by/4.0"),
+        "cc-by-sa": cc.format("Attribution-ShareAlike 4.0 International", "by-sa/4.0"),
+        "cc-by-nd": cc.format("Attribution-NoDerivs 3.0 Unported", "by-nd/3.0"),
+        "cc-by-nc": cc.format("Attribution-NonCommercial 4.0 International", "by-nc/4.0"),
+        "cc-by-nc-sa": cc.format("Attribution-NonCommercial-ShareAlike 3.0 Unported", "by-nc-sa/3.0"),
+        "cc-by-nc-nd": cc.format("Attribution-NonCommercial-NoDerivatives 4.0 International", "by-nc-nd/4.0"),
+        "gpl": gnu.format("program", "General Public License", "2"),
+        "lgpl": gnu.format("library", "Lesser General Public License", "2.1"),
+        "agpl": gnu.format("program", "Affero General Public License", "3"),
+    }
+    texts |= {"cc-by,cc-by-nc": f"{texts['cc-by-nc']} {texts['cc-by']}", "gpl,lgpl": f"{texts['gpl']} {texts['lgpl']}", "isc,mit": LICENCES["mit"] + LICENCES["isc"]}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licence_scan.licence_labels(rows).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts)
+
+
 def test_automaton_gives_the_longest_runs():
     draw = random.Random(3)
     sequences = [[draw.randint(0, 3) for _ in range(40)] for _ in range(3)]

@@ -95,19 +95,37 @@ def templates() -> tuple[dict[str, int], SuffixAutomaton, list[str], list[int]]:
     return number, SuffixAutomaton(coded), list(split), [len(c) for c in coded]
 
 
-def covered(runs: list[tuple[int, int, dict[int, int]]], lengths: list[int]) -> dict[int, float]:
-    """Largest part of each licence that a chain of runs covers, both in the same order and with short gaps."""
-    best: dict[int, int] = {}
-    open_chains: dict[int, tuple[int, int, int]] = {}
+def chains(runs: list[tuple[int, int, dict[int, int]]]) -> list[tuple[int, set[int]]]:
+    """(licence, text words it covers) of every chain of runs, both in the same order and with short gaps."""
+    made: list[tuple[int, set[int]]] = []
+    open_chains: dict[int, tuple[int, int, set[int]]] = {}
     for end, size, places in runs:
         for which, place in places.items():
-            text_end, licence_end, words = open_chains.get(which, (-1, -1, 0))
-            follows = words and end - size - text_end <= MOST_GAP and place > licence_end
-            new = min(size, place - licence_end, end - text_end) if follows else size
-            words = words + new if follows else new
+            text_end, licence_end, words = open_chains.get(which, (-1, -1, set()))
+            if words and end - size - text_end <= MOST_GAP and place > licence_end:
+                size_new = min(size, place - licence_end, end - text_end)
+            else:
+                size_new, words = size, set()
+                made.append((which, words))
+            words.update(range(end - size_new + 1, end + 1))
             open_chains[which] = (end, place, words)
-            best[which] = max(best.get(which, 0), words)
-    return {which: words / lengths[which] for which, words in best.items()}
+    return made
+
+
+def covered(runs: list[tuple[int, int, dict[int, int]]], lengths: list[int]) -> dict[int, float]:
+    """Largest part of each licence that a chain of runs covers.
+
+    Related licences share most of their wording, so text words count only for
+    the licence that covers most there, the shorter one if several cover the same.
+    """
+    best: dict[int, float] = {}
+    taken: set[int] = set()
+    for which, words in sorted(chains(runs), key=lambda c: (-len(c[1]), lengths[c[0]])):
+        share = len(words - taken) / lengths[which]
+        best[which] = max(best.get(which, 0.0), share)
+        if share >= LEAST_COVER:
+            taken |= words
+    return best
 
 
 def licence_labels(docs: DataFrame) -> DataFrame:
@@ -115,7 +133,8 @@ def licence_labels(docs: DataFrame) -> DataFrame:
 
     n_base, first_word and last_word count and locate the PHRASES (starts,
     words numbered from 0, null without any), base_labels names them; labels
-    adds licences of which at least half is covered.  score is the largest part
+    adds licences of which at least half is covered, of related ones over the
+    same words only that which covers most.  score is the largest part
     covered, 1 for a phrase.  Words are runs of ASCII letters and digits and of
     all other non-ASCII characters; ASCII capitals count as lower case.  A null
     text counts as empty; repeated rows are reported each.

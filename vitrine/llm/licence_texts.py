@@ -35,12 +35,36 @@ This program is free software: you can redistribute it and/or modify it under th
 as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    "lgpl": """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more
+details.""",
+    "agpl": """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more
+details.""",
     "mpl-2": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
-    "cc-by-nc": """
-This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License. To view a copy of
-this license, visit http://creativecommons.org/licenses/by-nc/4.0/ or send a letter to Creative Commons.""",
+}
+
+CREATIVE_COMMONS = """
+This work is licensed under the Creative Commons {name} 4.0 International License. To view a copy of this license, visit
+http://creativecommons.org/licenses/{code}/4.0/ or send a letter to Creative Commons."""
+LICENCES |= {
+    f"cc-{code}": CREATIVE_COMMONS.format(name=name, code=code)
+    for code, name in {
+        "by": "Attribution",
+        "by-sa": "Attribution-ShareAlike",
+        "by-nd": "Attribution-NoDerivatives",
+        "by-nc": "Attribution-NonCommercial",
+        "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+        "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
 }
 
 #: Short phrases that name a licence by themselves, with the label they give.
