@@ -110,6 +110,15 @@ def test_benchmark_items_found_whole_and_in_part(spark, docs, empty):
     assert benchmark_overlap.contained_items(empty, items).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Blue whale?"), (2, "42"), (3, "one two three four"), (4, "")], "item_id long, text string")
+    rows = [(1, "a blue, WHALE and 42 more"), (2, "whale blue 421"), (3, "one two three four five"), (4, "one two three"), (1, "a blue, WHALE and 42 more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_overlap.contained_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0)]
+    assert benchmark_overlap.without_benchmark(docs, items).count() == len(rows)
+
+
 def test_shards_hold_all_rows_in_gapless_near_equal_parts(spark, docs, empty):
     from pyspark.sql import functions as F
 

@@ -9,24 +9,31 @@ hash are candidates; their full shingle sets decide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.rows import row_keys, without_rows
 from vitrine.session import stored
 
 
-def with_shingles(rows: DataFrame, words: int) -> DataFrame:
-    """The rows with `hashes` in place of text: distinct 64-bit hashes of all runs of `words` words.
+def with_word_hashes(rows: DataFrame) -> DataFrame:
+    """The rows with `_hashed` in place of text: a 64-bit hash of each word.
 
     Letters, digits and marks make words, case does not count.
     """
     found = F.filter(F.split(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"[^\p{L}\p{N}\p{M}]+"), lambda w: w != "")
-    # A column of its own, because every shingle reads `words` of its entries.
-    hashed = rows.withColumn("_hashed", F.transform(found, lambda w: F.xxhash64(w))).drop("text")
-    run = F.transform("_hashed", lambda h, i: F.xxhash64(h, *(F.get("_hashed", i + k) for k in range(1, words))))
-    whole = F.slice(run, F.lit(1), F.greatest(F.size("_hashed") - (words - 1), F.lit(0)))
-    return hashed.withColumn("hashes", F.array_distinct(whole)).drop("_hashed")
+    return rows.withColumn("_hashed", F.transform(found, lambda w: F.xxhash64(w))).drop("text")
+
+
+def with_shingles(rows: DataFrame, *sizes: int) -> DataFrame:
+    """The rows with `hashes` in place of text: distinct 64-bit hashes of all runs of as many words as one of the sizes."""
+
+    def runs(words: int) -> Column:
+        run = F.transform("_hashed", lambda h, i: F.xxhash64(h, *(F.get("_hashed", i + k) for k in range(1, words))))
+        return F.slice(run, F.lit(1), F.greatest(F.size("_hashed") - (words - 1), F.lit(0)))
+
+    # Word hashes are a column of their own, because every shingle reads several of its entries.
+    return with_word_hashes(rows).withColumn("hashes", F.array_distinct(F.concat(*map(runs, sizes)))).drop("_hashed")
 
 
 def item_minima(items: DataFrame, share: float) -> DataFrame:
@@ -44,13 +51,13 @@ def item_minima(items: DataFrame, share: float) -> DataFrame:
     )
 
 
-def _exploded(rows: DataFrame, words: int) -> DataFrame:
+def _exploded(rows: DataFrame, *sizes: int) -> DataFrame:
     """One row per distinct shingle of a text.
 
     The outer form, because Spark derives a filter on the array's size from the
     plain one, pushes it below the projections and computes the array again.
     """
-    return with_shingles(rows, words).select("doc_id", "_id", "_text_hash", F.explode_outer("hashes").alias("hash"))
+    return with_shingles(rows, *sizes).select("doc_id", "_id", "_text_hash", F.explode_outer("hashes").alias("hash"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, words: int, share: float) -> DataFrame:
@@ -71,20 +78,39 @@ def _matches(docs: DataFrame, benchmark: DataFrame, words: int, share: float) ->
     )
 
 
+def _short_matches(docs: DataFrame, benchmark: DataFrame, words: int) -> DataFrame | None:
+    """Matches of items of fewer than `words` words, each a single shingle of its own length; None without such items."""
+    n = F.size("_hashed")
+    items = with_word_hashes(benchmark.select(F.col("item_id").cast("long"), "text")).where((n > 0) & (n < words))
+    # The hash passes over the nulls behind the last word.
+    whole = F.xxhash64(*(F.get("_hashed", F.lit(k)) for k in range(words - 1)))
+    items = stored(items.select("item_id", n.alias("n_words"), whole.alias("hash")).distinct(), "short-items")
+    sizes = sorted(r.n_words for r in items.select("n_words").distinct().collect())
+    if not sizes:
+        return None
+    rows = docs.select(*row_keys(docs), "doc_id", F.col("text").cast("string"))
+    found = _exploded(rows, *sizes).join(items, "hash").select("_id", "_text_hash", "doc_id", "item_id").distinct()
+    return found.withColumns({"n_item": F.lit(1), "n_found": F.lit(1).cast("long")})
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, n_item, n_found, containment) where a document holds at least `share` of an item.
 
     `docs` has doc_id and text, `benchmark` item_id and text; other columns are
     ignored.  Containment is the part of the item's distinct `words`-word
-    shingles found in the document.  Null and empty texts, and texts of fewer
-    than `words` words, have no shingles and match nothing; repeated rows count
-    once; documents without a doc_id are reported with null.
+    shingles found in the document; an item of fewer words is one shingle.  Null
+    and empty texts match nothing; repeated rows count once; documents without a
+    doc_id are reported with null.
     """
-    return _matches(docs, benchmark, words, share).select(
+    found, short = _matches(docs, benchmark, words, share), _short_matches(docs, benchmark, words)
+    return (found.unionByName(short) if short else found).select(
         "doc_id", "item_id", "n_item", "n_found", (F.col("n_found") / F.col("n_item")).alias("containment")
     )
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
-    """The documents that hold less than `share` of every benchmark item, with their columns as they are."""
+    """The documents that hold less than `share` of every benchmark item, with their columns as they are.
+
+    Items of fewer than `words` words reject no document, because ordinary text holds them too.
+    """
     return without_rows(docs, _matches(docs, benchmark, words, share))
