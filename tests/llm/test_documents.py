@@ -79,11 +79,16 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-def test_distinct_documents_keep_columns_and_rows_without_id(docs):
+def test_distinct_documents_keep_columns_and_unrelated_texts(spark, docs):
     kept = near_duplicates.distinct_documents(docs, 4)
     assert kept.columns == docs.columns
     ids = Counter(r.doc_id for r in kept.collect())
-    assert ids[None] == 2 and ids[1] == 1 and ids[14] == 1 and not ids[2] and not ids[4] and not ids[9] and ids[5] == 1
+    # Of the rows without an id, one is a copy of document 1 and the other has no text.
+    assert ids[None] == 1 and ids[1] == 1 and ids[14] == 1 and not ids[2] and not ids[4] and not ids[9] and ids[5] == 1
+    one, two, three = (" ".join(prose(k, 60)) for k in (31, 32, 33))
+    rows = [(1, one), (1, two), (2, two), (None, three), (None, three + " end"), (None, one)]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == sorted([(1, one), (1, two), (0, three)])
 
 
 def test_packed_bits_estimate_similarity(spark):

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import NO_ID, row_keys
 from vitrine.llm.words import shingle_hashes, slices
 from vitrine.operators.graph import connected_components
 from vitrine.session import stored
@@ -246,14 +247,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, with its columns as they are.
+    """One row of each group of near copies, that with the smallest doc_id, with its columns as they are.
 
-    Rows without a doc_id belong to no group and stay.
+    Rows are told apart by id and text: unrelated texts under one doc_id, or
+    without any, all stay.  A row without a doc_id is kept only where no near
+    copy has one; rows that repeat both id and text count once.
     """
-    groups = near_duplicate_groups(docs, words, percent)
-    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where("doc_id is null"))
+    keys = ["_id", "_text_hash"]
+    rows = docs.select(F.struct("*").alias("row"), *row_keys(docs))
+    node = F.xxhash64(*keys)
+    groups = near_duplicate_groups(rows.select(node.alias("doc_id"), F.col("row.text").alias("text")), words, percent)
+    named = rows.select(node.alias("doc_id"), *keys).join(groups.select("doc_id", "component_id").distinct(), "doc_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("_id") == NO_ID, *keys)).alias("first"))
+    first = stored(first.select("first._id", "first._text_hash"), "kept-documents")
+    return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def _left_possible(to_pivot: DataFrame, measured: DataFrame, found: DataFrame, least: float, percent: int) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from vitrine.session import stored
 
+#: The _id of rows without a doc_id.
+NO_ID = -(2**63)
+
 
 def row_keys(docs: DataFrame) -> list[Column]:
     """Two never-null columns, _id and _text_hash, equal only for rows that repeat each other's id and text."""
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
         F.xxhash64(F.col("text").cast("string")).alias("_text_hash"),
     ]
 
