@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import (
     benchmark_overlap,
     byte_shards,
+    language_id,
     licence_scan,
     near_duplicates,
     page_text,
@@ -114,3 +115,13 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page with its length in characters."""
     texts = page_text.main_text(spark, read_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those that name theirs."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    vocabulary = language_id.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    languages, chances = language_id.learned_pieces(spark, docs.where(~held_out), vocabulary)
+    found = language_id.text_languages(docs, vocabulary, languages, chances)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
