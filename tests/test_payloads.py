@@ -49,7 +49,47 @@ def test_derive_discount_matches_python_rounding(spark, scale):
     for _, r in duck(tables, J.DERIVE_DISCOUNT_PRICES_SQL).iterrows():
         p, m = int(r["price"]), int(r["market_price"])
         amount = max(m - p, 0)
-        pct = round(100 * amount / m, 2) if m else 0.0
+        pct = round(amount / m * 100, 2) if m else 0.0
         want[int(r["page_row_id"])] = (p, m, amount, pct, 1 if amount > 0 else 0)
     got = {r[0]: tuple(r)[1:] for r in J.derive_discount(spark, tables).collect()}
     assert got == want
+
+
+def test_blank_images_give_an_empty_list(spark):
+    from vitrine.functions.urls import image_list
+
+    rows = spark.createDataFrame([("  ",), (None,), ("//h/a.jpg",)], "image string")
+    assert [r[0] for r in rows.select(image_list("image")).collect()] == [[], [], ["https://h/a.jpg"]]
+
+
+def test_differing_copies_of_a_review_are_merged(spark):
+    from vitrine.operators.payloads import distinct_reviews
+
+    # Copies made up for the test: the undated one and the later one lose, ties take the largest value.
+    rows = [
+        ("p", 1, None, 5, "zz", None), ("p", 1, 20, 5, "z", True), ("p", 1, 10, 2, "b", None), ("p", 1, 10, 3, "a", False),
+        ("p", 1, 10, None, None, None), ("p", 2, None, 4, "only", None),
+    ]
+    reviews = spark.createDataFrame(rows, "product_id string, review_id long, created_at long, star int, content string, has_image boolean")
+    got = [tuple(r) for r in distinct_reviews(reviews).orderBy("review_id").collect()]
+    assert got == [("p", 1, 10, 3, "b", True), ("p", 2, None, 4, "only", None)]
+
+
+def test_keys_do_not_depend_on_the_form_of_hangul(spark):
+    import unicodedata
+
+    from vitrine.functions.text import fold, slug
+
+    names = ["Kem 한국 각 Ấm", "라네즈 LIP"]
+    rows = spark.createDataFrame([(n,) for n in names] + [(unicodedata.normalize("NFD", n),) for n in names], "name string")
+    got = [tuple(r) for r in rows.select(fold("name"), slug("name")).collect()]
+    assert got[:2] == got[2:]
+    assert got[1][0] == unicodedata.normalize("NFD", "라네즈 lip")
+
+
+def test_listing_pages_stop_at_the_product_cap(spark):
+    from vitrine.operators.payloads import page_manifest
+
+    tree = spark.createDataFrame([("shop_a", "c1", 2, 500), ("shop_a", "c2", 2, 30), ("shop_a", "c3", 2, None)], "shop string, node_key string, level int, product_total long")
+    got = page_manifest(tree, max_products=81).groupBy("node_key").count().collect()
+    assert {r.node_key: r["count"] for r in got} == {"c1": 3, "c2": 1, "c3": 1}

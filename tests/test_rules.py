@@ -81,11 +81,11 @@ def test_derived_discount(spark):
     from vitrine.operators.cleaning import derive_discount
 
     pages = spark.createDataFrame(
-        [(1, "417000", "558000"), (2, "5", None), (3, "0", "0"), (4, "120", "100")],
+        [(1, "417000", "558000"), (2, "5", None), (3, "0", "0"), (4, "120", "100"), (5, "959", "1120")],
         "page_row_id bigint, price string, market_price string",
     )
     got = {r.page_row_id: (r.discount_amount, r.discount_percent, r.has_discount) for r in derive_discount(pages).collect()}
-    assert got == {1: (141000, 25.27, 1), 2: (0, 0.0, 0), 3: (0, 0.0, 0), 4: (0, 0.0, 0)}
+    assert got == {1: (141000, 25.27, 1), 2: (0, 0.0, 0), 3: (0, 0.0, 0), 4: (0, 0.0, 0), 5: (161, 14.37, 1)}
 
 
 def test_dedupe_latest_prefers_newest_then_cheapest(spark):

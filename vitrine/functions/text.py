@@ -66,10 +66,34 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def _hangul_letters() -> tuple[str, ...]:
+    """All Hangul syllables, their first and second letters, and the syllables with a third and that letter."""
+    syllables = [chr(code) for code in range(0xAC00, 0xD7A4)]
+    letters = [unicodedata.normalize("NFD", s) for s in syllables]
+    closed = [(s, p[2]) for s, p in zip(syllables, letters, strict=True) if len(p) == 3]
+    return (
+        "".join(syllables), "".join(p[0] for p in letters), "".join(p[1] for p in letters),
+        "".join(s for s, _ in closed), "".join(last for _, last in closed),
+    )
+
+
+def _split_hangul(text: Column) -> Column:
+    """Hangul syllables written as their letters; other text is passed on untouched."""
+    syllables, first, second, closed, third = _hangul_letters()
+
+    def letters(ch: Column) -> Column:
+        last = F.when(F.translate(ch, closed, third) != ch, F.translate(ch, closed, third)).otherwise("")
+        spelt = F.concat(F.translate(ch, syllables, first), F.translate(ch, syllables, second), last)
+        return F.when(ch.between("가", "힣"), spelt).otherwise(ch)
+
+    return F.when(text.rlike("[가-힣]"), F.array_join(F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 def fold(c) -> Column:
     """Accent-free lower-case key: lower, drop accents (composed or combining), 'đ' to 'd'."""
     src, dst = _fold_table()
-    lowered = F.lower(F.coalesce(_col(c), F.lit("")))
+    lowered = _split_hangul(F.lower(F.coalesce(_col(c), F.lit(""))))
     no_marks = F.regexp_replace(F.translate(lowered, src, dst), r"\p{M}+", "")
     return F.regexp_replace(no_marks, "đ", "d")
 

@@ -130,7 +130,7 @@ def discount_columns(price: str = "price", market: str = "market_price") -> list
     p, m = F.col(price), F.col(market)
     amount = F.greatest(m - p, F.lit(0)).cast("bigint")
     pct = F.when(m == 0, F.lit(0.0)).otherwise(
-        round_binary_half_even(F.lit(100.0) * amount.cast("double") / m.cast("double"), 2)
+        round_binary_half_even(amount.cast("double") / m.cast("double") * 100, 2)
     )
     return [
         amount.alias("discount_amount"),

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, MapType
 from vitrine.functions.numbers import digits_number, whole_number
 from vitrine.functions.pricing import has_voucher, offer_discount
 from vitrine.functions.text import scraper_text, split_tags, strip_ws
-from vitrine.functions.urls import absolute_url
+from vitrine.functions.urls import absolute_url, image_list
 from vitrine.operators.dedupe import pick_per_key
 from vitrine.session import stored
 
@@ -80,9 +80,7 @@ def listing_columns() -> dict[str, Column]:
         "price_max": market,
         "sold_count": digits_number("sold_count"),
         "stock_quantity": digits_number("stock_quantity"),
-        "images": F.when(F.col("image").isNull(), F.array().cast("array<string>")).otherwise(
-            F.array(absolute_url("image"))
-        ),
+        "images": image_list("image"),
     }
 
 
@@ -148,15 +146,19 @@ def enrich_detail(pages: DataFrame, details: DataFrame, feed: str = "a_deep") ->
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per (product_id, review_id): repeated fetches of a review page count once.
 
-    A review has an image when any of its copies says so.
+    A review has an image when any of its copies says so.  All else comes from
+    the copies with the earliest time, the largest value if these differ; copies
+    without a time count only if none has one.
     """
     keys = ["product_id", "review_id"]
-    cols = [c for c in reviews.columns if c not in keys and c != "has_image"]
-    order = F.struct("created_at", "star", "content")
+    cols = [c for c in reviews.columns if c not in (*keys, "has_image", "created_at")]
+    earliest = F.negative("created_at").alias("earliest")
     merged = reviews.groupBy(*keys).agg(
-        F.min_by(F.struct(*cols), order).alias("_row"), F.max("has_image").alias("has_image")
+        F.min("created_at").alias("created_at"),
+        F.max("has_image").alias("has_image"),
+        *[F.max(F.struct(earliest, F.col(c))).alias(c) for c in cols],
     )
-    return merged.select(*keys, *[F.col("_row")[c].alias(c) for c in cols], "has_image")
+    return merged.select(*keys, "created_at", "has_image", *[F.col(c)[c].alias(c) for c in cols]).select(*reviews.columns)
 
 
 def enrich_reviews(reviews: DataFrame, n: int = LATEST_N) -> DataFrame:
@@ -327,14 +329,23 @@ def collection_dim(tree: DataFrame, shop: str = SHOP_B, technical=TECHNICAL_COLL
     )
 
 
-def page_manifest(tree: DataFrame, page_size: int = 40, max_pages: int | None = None, shop: str = SHOP_A) -> DataFrame:
-    """Listing pages to fetch per leaf category: max(1, ceil(total / page_size)), optionally capped."""
+def page_manifest(
+    tree: DataFrame, page_size: int = 40, max_pages: int | None = None, shop: str = SHOP_A, max_products: int | None = None
+) -> DataFrame:
+    """Listing pages to fetch per leaf category: max(1, ceil(total / page_size)).
+
+    `max_pages` limits the pages of a category; with `max_products` they stop at
+    the page on which that many products are reached.
+    """
     leaves = (
         tree.where((F.col("shop") == shop) & (F.col("level") == 2))
         .groupBy("node_key")
         .agg(F.max("product_total").alias("total"))
     )
-    pages = F.greatest(F.lit(1), F.ceil(F.coalesce("total", F.lit(0)) / F.lit(page_size)).cast("int"))
+    total = F.coalesce("total", F.lit(0))
+    if max_products is not None:
+        total = F.least(total, F.lit(max_products))
+    pages = F.greatest(F.lit(1), F.ceil(total / F.lit(page_size)).cast("int"))
     if max_pages is not None:
         pages = F.least(pages, F.lit(max_pages))
     return leaves.select("node_key", F.explode(F.sequence(F.lit(1), pages)).alias("page"))

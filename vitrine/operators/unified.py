@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import digits_number
 from vitrine.functions.pricing import has_voucher, offer_discount
 from vitrine.functions.text import scraper_text, split_tags
-from vitrine.functions.urls import absolute_url, absolute_urls
+from vitrine.functions.urls import absolute_url, absolute_urls, image_list
 from vitrine.operators import payloads as P
 from vitrine.session import stored
 
@@ -113,9 +113,7 @@ def shop_a_records(
     price = F.coalesce(listed, F.col("d_price"))
     market = digits_number("market_price")
     own_pct = digits_number("discount_percent").try_cast("int")
-    listing_images = F.when(F.col("image").isNull(), F.array().cast("array<string>")).otherwise(
-        F.array(absolute_url("image"))
-    )
+    listing_images = image_list("image")
     crumbs = F.when(
         F.size(F.coalesce("d_breadcrumb", F.array())) > 0,
         F.array_join(F.transform("d_breadcrumb", lambda b: b["name"]), " / "),

@@ -11,14 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine.operators import catalogue as Q
 from vitrine.operators import cleaning as C
 from vitrine.operators import dedupe as D
 from vitrine.operators.payloads import REQUIRED_FIELDS, flatten_catalog, presence_flags
-from vitrine.plans.sql_text import CATALOGUE, CONSOLIDATED, cleaner, lenient
+from vitrine.plans.sql_text import CATALOGUE, CONSOLIDATED, UNIQUE_REVIEWS, cleaner, lenient
 from vitrine.session import materialize, read_table, run_dir
 from vitrine.sources import lake
 from vitrine.sources.jdbc import export_table
@@ -218,7 +217,7 @@ FROM c GROUP BY shop, product_id
 
 
 def dedupe_richest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The richest landed record per shop and product id (longest JSON form, latest on ties)."""
+    """Per shop and product id the latest landed record that is not markedly shorter than the longest."""
     return D.dedupe_richest(_pages(spark, tables_dir))
 
 
@@ -383,12 +382,8 @@ def review_star_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.review_star_trend(read_table(spark, tables_dir, "product_reviews"))
 
 
-REVIEW_STAR_TREND_SQL = """
-WITH u AS (
-  SELECT * REPLACE (bool_or(has_image) OVER (PARTITION BY product_id, review_id) AS has_image) FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id, review_id
-                                 ORDER BY created_at NULLS FIRST, star NULLS FIRST, content NULLS FIRST) AS rn
-    FROM product_reviews) QUALIFY rn = 1)
+REVIEW_STAR_TREND_SQL = f"""
+WITH {UNIQUE_REVIEWS}
 SELECT product_id, strftime(to_timestamp(created_at) AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS reviews,
        avg(CASE WHEN star BETWEEN 1 AND 5 THEN star END) AS avg_star,
        count(*) FILTER (WHERE has_image) AS with_image

@@ -15,7 +15,7 @@ from vitrine.functions.text import cleaner_text, fold, scraper_text, slug
 from vitrine.functions.urls import absolute_url, absolute_urls
 from vitrine.operators import cleaning as C
 from vitrine.operators import payloads as P
-from vitrine.plans.sql_text import cleaner, digits, lenient, scraper, strip
+from vitrine.plans.sql_text import UNIQUE_REVIEWS, cleaner, digits, lenient, scraper, strip
 from vitrine.session import read_table, stored
 
 
@@ -151,7 +151,7 @@ SELECT page_row_id, product_id, name, brand, price, market_price,
        coalesce(pct, {_sql_offer('market_price', 'price')}) AS discount_percent,
        {_sql_voucher('market_price', 'price')} AS has_voucher,
        price AS price_min, market_price AS price_max, sold_count, stock_quantity,
-       CASE WHEN image IS NULL THEN []::VARCHAR[] ELSE [{_sql_url('image')}] END AS images
+       CASE WHEN {_sql_url('image')} IS NULL THEN []::VARCHAR[] ELSE [{_sql_url('image')}] END AS images
 FROM r
 """
 
@@ -169,7 +169,7 @@ r AS (
   SELECT page_row_id, product_id, rating_average, rating_total,
          {scraper('category_path', 10**9)} AS category_path,
          {digits('price')} AS price, {digits('stock_quantity')} AS stock_quantity,
-         CASE WHEN image IS NULL THEN []::VARCHAR[] ELSE [{_sql_url('image')}] END AS images
+         CASE WHEN {_sql_url('image')} IS NULL THEN []::VARCHAR[] ELSE [{_sql_url('image')}] END AS images
   FROM product_pages WHERE feed = 'a_deep' AND shop = 'shop_a')
 SELECT r.page_row_id,
        CASE WHEN len(coalesce(d.gallery, [])) > 0 THEN d.gallery ELSE r.images END AS images,
@@ -192,11 +192,7 @@ def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ENRICH_REVIEWS_SQL = f"""
-WITH u AS (
-  SELECT * REPLACE (bool_or(has_image) OVER (PARTITION BY product_id, review_id) AS has_image) FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id, review_id
-                                 ORDER BY created_at NULLS FIRST, star NULLS FIRST, content NULLS FIRST) AS rn
-    FROM product_reviews) QUALIFY rn = 1),
+WITH {UNIQUE_REVIEWS},
 t AS (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at DESC, review_id) AS k FROM u)
 SELECT product_id, count(*) AS review_count,

@@ -63,3 +63,13 @@ SELECT shop, product_id, page_row_id, feed, name, brand,
        {lenient('stock_quantity')} AS stock_quantity, {lenient('sold_count')} AS sold_count, rating_average
 FROM ({CONSOLIDATED})
 """
+
+
+#: One row per review: u has the merged copies of repeated fetches.
+UNIQUE_REVIEWS = """f AS (
+  SELECT *, created_at IS NOT DISTINCT FROM min(created_at) OVER (PARTITION BY product_id, review_id) AS earliest
+  FROM product_reviews),
+u AS (
+  SELECT product_id, review_id, min(created_at) AS created_at, max(star) FILTER (WHERE earliest) AS star,
+         max(content) FILTER (WHERE earliest) AS content, bool_or(has_image) AS has_image
+  FROM f GROUP BY ALL)"""
