@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same
 from vitrine.plans import catalogue_jobs as J
+from vitrine.sources.product_store import stored_rows
 
 CASES = [
     ("source_summary", J.source_summary, J.SOURCE_SUMMARY_SQL, False),
@@ -62,8 +63,8 @@ def test_incremental_ingest_batches_and_rerun(spark, scale, scratch):
             part = part.where(F.col("page_row_id") > lo)
         if hi is not None:
             part = part.where(F.col("page_row_id") <= hi)
-        J.append_unseen(spark, part, store)
-    assert J.append_unseen(spark, pages, store) == 0
-    assert_same(spark.read.parquet(store), tables, J.INCREMENTAL_INGEST_SQL)
+        J.ingest(part, store)
+    assert J.ingest(pages, store) == 0
+    assert_same(stored_rows(spark, store, pages.schema), tables, J.INCREMENTAL_INGEST_SQL)
     whole = J.incremental_ingest(spark, tables, store_path=scratch + "/one")
     assert_same(whole, tables, J.INCREMENTAL_INGEST_SQL)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from tests.oracle import assert_same, duck
 from vitrine.operators import warehouse as W
 from vitrine.plans import catalogue_jobs as CJ
 from vitrine.plans import warehouse_jobs as J
+from vitrine.sources.mysql_script import literal, table_definitions
 
 SCALES = ["sf0.01", "odd"]
 
@@ -119,3 +123,44 @@ def test_jdbc_export_refuses_duplicate_keys(spark):
     df = spark.createDataFrame([("a", "1"), ("a", "1")], "shop string, product_id string")
     with pytest.raises(ValueError):
         export_table(df, "jdbc:derby:memory:dups;create=true", "T", ["shop", "product_id"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_load_merged_names(spark, scale, scratch):
+    tables = f"{data_root()}/{scale}"
+    names = J.load_merged_names(spark, tables, out_dir=scratch)
+    assert_same(names.drop("id"), tables, J.MERGED_NAMES_SQL)
+    assert names.where("id < 1").count() == 0 and names.select("dimension", "id").distinct().count() == names.count()
+
+
+def test_names_that_differ_in_case_or_accents_get_one_id(spark):
+    decomposed = unicodedata.normalize("NFD", "Lụa")
+    names = ["Lụa", "LUA", decomposed, "Lụa", "lua ", "Đá", "da"]
+    staged = spark.createDataFrame([("s", "c", n) for n in names], "source_name string, category_name string, brand_name string")
+    got = {r.brand_name: r for r in W.merged_names(staged)["brands"].collect()}
+    assert got["LUA"].id == got["Lụa"].id == got[decomposed].id != got["lua "].id
+    assert got["LUA"].name == "Lụa" and got["Lụa"].spellings == 3 and got["Đá"].name == "da"
+    assert W.build_dimensions(staged)["brands"].count() == 6
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_mysql_script(spark, scale, scratch):
+    tables = f"{data_root()}/{scale}"
+    statements = J.mysql_script(spark, tables, out_dir=scratch)
+    assert_same(statements, tables, J.MYSQL_SCRIPT_SQL)
+    lines = []
+    for part in sorted(Path(f"{scratch}/script").glob("part-*")):
+        lines += part.read_text(encoding="utf-8").split("\n")[:-1]
+    kinds = [line.split(" VALUES")[0] for line in lines if line.startswith("INSERT")]
+    assert lines[: -len(kinds)] == table_definitions() and len(kinds) == statements.count()
+    assert list(dict.fromkeys(kinds)) == [f"INSERT INTO {t}" for t in ("sources", "categories", "brands", "products")]
+
+
+def test_numbers_and_texts_as_mysql_literals(spark):
+    numbers = [369000.0, 25.27, 0.1 + 0.2, 1e-7, 1.5e22, -0.5, 0.0, 123456789.125, 5e-324, float("nan"), float("inf"), None]
+    rows = spark.createDataFrame([(n,) for n in numbers], "v double")
+    got = [r[0] for r in rows.select(literal(rows, "v")).collect()]
+    assert got[:8] == ["369000", "25.27", "0.30000000000000004", "0.0000001", "15000000000000000000000", "-0.5", "0", "123456789.125"]
+    assert float(got[8]) == 5e-324 and got[9:] == ["NULL"] * 3
+    text = spark.createDataFrame([("a\\b'c\nd\re\t",)], "v string")
+    assert text.select(literal(text, "v")).first()[0] == "'a\\\\b''c\\nd\\re\t'"

@@ -11,7 +11,7 @@ breaks every tie.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import lenient_number
@@ -119,17 +119,18 @@ def dedupe_richest(records: DataFrame, keys: list[str] = KEY, seq: str = "page_r
     """Per key, the latest landed record that is not markedly shorter than the longest one.
 
     Length is that of the JSON form; MARKEDLY characters less count as markedly
-    shorter.  The outcome does not depend on arrival order, and both steps are
-    mergeable aggregates, so hot keys are reduced on the map side.
+    shorter.  The outcome does not depend on arrival order.  Of records of one
+    length only the latest can win, so each task sends at most one record per
+    key and length, however many a product has.
     """
     cols = [c for c in records.columns if c not in keys]
     size = F.length(F.to_json(F.struct(*cols)))
     sized = records.withColumn("json_length", size)
-    longest = sized.groupBy(*keys).agg(F.max("json_length").alias("_longest"))
-    rich = sized.join(longest, keys).where(F.col("json_length") > F.col("_longest") - MARKEDLY)
-    picked = rich.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), seq).alias("_row"), F.max_by("json_length", seq).alias("json_length")
-    )
+    latest = sized.groupBy(*keys, "json_length").agg(F.max_by(F.struct(*cols), seq).alias("_row"))
+    longest = F.max("json_length").over(Window.partitionBy(*keys))
+    rich = latest.withColumn("_longest", longest).where(F.col("json_length") > F.col("_longest") - MARKEDLY)
+    last = F.col("_row")[seq]
+    picked = rich.groupBy(*keys).agg(F.max_by("_row", last).alias("_row"), F.max_by("json_length", last).alias("json_length"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in cols], "json_length")
 
 

@@ -11,9 +11,12 @@ update in place: they produce a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import fold
 from vitrine.session import materialize
 
 DIMENSIONS = {
@@ -212,35 +215,50 @@ def integrity_violations(products: DataFrame, dims: dict[str, DataFrame]) -> Dat
     kind 'duplicate_id': an id held by several rows of a table; 'duplicate_name':
     a dimension name held by several ids; 'missing_fk': a product whose non-null
     foreign key is absent from its dimension (value = the product id, n = 1).
+    Each table is grouped once for all its keys.
     """
     parts = []
-
-    def dup_ids(table: str, df: DataFrame) -> DataFrame:
-        return (
-            df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_id").alias("kind"),
-                    F.col("id").cast("string").alias("value"), "n")
-        )
-
-    parts.append(dup_ids("products", products))
+    named = products
     for table, (id_col, name_col) in DIMENSIONS.items():
-        dim = dims[table]
-        parts.append(dup_ids(table, dim))
-        parts.append(
-            dim.groupBy(name_col)
-            .agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("ids") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_name").alias("kind"),
-                    F.col(name_col).alias("value"), "n")
+        held = F.explode(
+            F.array(
+                F.struct(F.lit("duplicate_id").alias("kind"), F.col("id").cast("string").alias("value")),
+                F.struct(F.lit("duplicate_name").alias("kind"), F.col(name_col).alias("value")),
+            )
+        )
+        counted = dims[table].select("id", held.alias("held")).groupBy("held").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("id") < F.max("id")).alias("ids")
         )
-        keys = dim.select(F.col("id").alias(id_col)).distinct()
-        parts.append(
-            products.where(F.col(id_col).isNotNull())
-            .join(keys, id_col, "left_anti")
-            .select(F.lit("products").alias("table_name"), F.lit("missing_fk").alias("kind"),
-                    F.col("id").cast("string").alias("value"), F.lit(1).cast("bigint").alias("n"))
+        repeated = F.when(F.col("held.kind") == "duplicate_id", F.col("n") > 1).otherwise(F.col("ids"))
+        parts.append(counted.where(repeated).select(F.lit(table).alias("table_name"), "held.kind", "held.value", "n"))
+        keys = dims[table].select(F.col("id").alias(id_col), F.lit(True).alias(f"has_{id_col}")).distinct()
+        named = named.join(keys, id_col, "left")
+    missing = [F.col(c).isNotNull() & F.col(f"has_{c}").isNull() for c, _ in DIMENSIONS.values()]
+    per_id = named.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max(reduce(Column.__or__, missing)).alias("missing"))
+    found = F.array(
+        F.when(F.col("n") > 1, F.struct(F.lit("duplicate_id").alias("kind"), F.col("n"))),
+        F.when(F.col("missing"), F.struct(F.lit("missing_fk").alias("kind"), F.lit(1).cast("long").alias("n"))),
+    )
+    facts = per_id.select(F.col("id").cast("string").alias("value"), F.explode(F.array_compact(found)).alias("found"))
+    parts.append(facts.select(F.lit("products").alias("table_name"), "found.kind", "value", "found.n"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merged_names(staged: DataFrame) -> dict[str, DataFrame]:
+    """For each dimension every exact spelling with the one name and id that stand for it.
+
+    Spellings that differ only in case or accents are one name: the spelling
+    that most rows have, the smallest of several.  Columns: id, the dimension's
+    name column with the exact spelling, name, spellings (how many were merged).
+    Only distinct spellings are folded and sorted.
+    """
+    out = {}
+    for table, (_, name_col) in DIMENSIONS.items():
+        counted = staged.groupBy(name_col).agg(F.count(F.lit(1)).alias("rows")).withColumn("folded", fold(name_col))
+        merged = counted.groupBy("folded").agg(
+            F.min(F.struct(F.negative("rows"), F.col(name_col).alias("name")))["name"].alias("name"),
+            F.count(F.lit(1)).alias("spellings"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name", "kind", "value").agg(F.max("n").alias("n"))
+        spelled = counted.select("folded", name_col).join(with_sequence_ids(merged, ["name"]), "folded")
+        out[table] = spelled.select("id", name_col, "name", "spellings")
+    return out

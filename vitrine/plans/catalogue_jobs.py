@@ -22,6 +22,7 @@ from vitrine.session import materialize, read_table, run_dir
 from vitrine.sources import lake
 from vitrine.sources.jdbc import export_table
 from vitrine.sources.jdbc import read_table as read_db_table
+from vitrine.sources.product_store import append_unseen, stored_rows
 from vitrine.sources.text_files import read_csv, write_csv, write_jsonl
 
 PAGES = "product_pages"
@@ -303,26 +304,12 @@ TABLE_COUNTS_SQL = "\nUNION ALL ".join(
 )
 
 
-def append_unseen(spark: SparkSession, batch: DataFrame, store_path: str) -> int:
+def ingest(batch: DataFrame, store_path: str) -> int:
     """Append to the landed store the first row of each (shop, product_id) it does not hold yet.
 
     Returns the number of rows appended; a rerun over the same batch appends none.
     """
-    stored = _read_store(spark, store_path, batch.schema)
-    new = materialize(D.unseen_first_rows(batch, stored))
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(store_path)
-    return n
-
-
-def _read_store(spark: SparkSession, store_path: str, schema: StructType) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hp):
-        return None
-    return spark.read.schema(schema).parquet(store_path)
+    return append_unseen(batch, store_path, f"batch-{uuid.uuid4().hex}")
 
 
 INGEST_COLUMNS = ["page_row_id", "shop", "product_id", "feed", "fetched_at"]
@@ -332,8 +319,8 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, store_path: str | N
     """Append the landed rows of unseen (shop, product_id) keys to the store and return its content."""
     store = store_path or run_dir(spark, "incremental_ingest") + "/store"
     batch = _pages(spark, tables_dir).select(*INGEST_COLUMNS)
-    append_unseen(spark, batch, store)
-    return spark.read.schema(batch.schema).parquet(store)
+    ingest(batch, store)
+    return stored_rows(spark, store, batch.schema)
 
 
 INCREMENTAL_INGEST_SQL = """

@@ -12,7 +12,7 @@ from vitrine.operators import dedupe as D
 from vitrine.operators import reports as R
 from vitrine.operators import unified as U
 from vitrine.operators import warehouse as W
-from vitrine.plans.catalogue_jobs import INGEST_COLUMNS, append_unseen, consolidated_export
+from vitrine.plans.catalogue_jobs import INGEST_COLUMNS, consolidated_export, ingest
 from vitrine.session import committed_batches, materialize, read_table, run_dir, stored, write_once
 from vitrine.sources import lake
 from vitrine.sources.text_files import write_csv, write_flat_tsv, write_jsonl, write_report
@@ -145,7 +145,7 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Ingest and landing do not feed the warehouse chain below, so they run alongside it.
     with ThreadPoolExecutor(max_workers=3) as pool:
         landing = {
-            "ingested": pool.submit(append_unseen, spark, pages.select(*INGEST_COLUMNS), f"{out}/ingest_store"),
+            "ingested": pool.submit(ingest, pages.select(*INGEST_COLUMNS), f"{out}/ingest_store"),
             "landed_shop_a": pool.submit(land_records, spark, shop_a, f"{out}/landed_shop_a"),
             "landed_shop_b": pool.submit(land_records, spark, shop_b, f"{out}/landed_shop_b"),
         }

@@ -15,7 +15,7 @@ from vitrine.functions.text import cleaner_text, fold, scraper_text, slug
 from vitrine.functions.urls import absolute_url, absolute_urls
 from vitrine.operators import cleaning as C
 from vitrine.operators import payloads as P
-from vitrine.plans.sql_text import UNIQUE_REVIEWS, cleaner, digits, lenient, scraper, strip
+from vitrine.plans.sql_text import UNIQUE_REVIEWS, folded, cleaner, digits, lenient, scraper, strip
 from vitrine.session import read_table, stored
 
 
@@ -44,10 +44,6 @@ def _sql_tags(x: str) -> str:
     return f"list_filter(list_transform(string_split(coalesce({x}, ''), ','), lambda t: {strip('t')}), lambda t: t <> '')"
 
 
-def _sql_fold(x: str) -> str:
-    return f"replace(strip_accents(lower(coalesce({x}, ''))), 'đ', 'd')"
-
-
 # ---------------------------------------------------------------- normalisation
 
 
@@ -127,8 +123,8 @@ def search_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SEARCH_KEYS_SQL = f"""
-SELECT page_row_id, {_sql_fold('name')} AS folded,
-       regexp_replace(regexp_replace({_sql_fold('name')}, '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug
+SELECT page_row_id, {folded('name')} AS folded,
+       regexp_replace(regexp_replace({folded('name')}, '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug
 FROM product_pages
 """
 

@@ -47,6 +47,11 @@ def lenient(expr: str) -> str:
     )
 
 
+def folded(expr: str) -> str:
+    """Lower case without accents."""
+    return f"replace(strip_accents(lower(coalesce({expr}, ''))), 'đ', 'd')"
+
+
 def feed_rank(expr: str = "feed") -> str:
     return f"(CASE {expr} WHEN 'a_deep' THEN 0 WHEN 'a_listing' THEN 1 WHEN 'b_store' THEN 2 ELSE 3 END)"
 

@@ -7,13 +7,17 @@ session's output root).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning as C
 from vitrine.operators import warehouse as W
+from vitrine.plans.sql_text import folded, strip
 from vitrine.session import materialize, read_table, run_dir, stored
 from vitrine.sources import lake
+from vitrine.sources.mysql_script import insert_statements, write_script
 from vitrine.sources.text_files import write_flat_tsv
 
 FLAT = "warehouse_products"
@@ -22,6 +26,7 @@ DATABASE = "vitrine"
 WAREHOUSE = "vitrine_warehouse"
 DIMENSIONS = "vitrine_dimensions"
 LEGACY = "vitrine_legacy"
+MERGED = "vitrine_merged"
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +56,82 @@ def load_warehouse(
     return lake.replace_tables(spark, database, star, out, {"products": "category_id"})["products"]
 
 
+def load_merged_names(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = MERGED
+) -> DataFrame:
+    """Load the star with names that differ only in case or accents merged into one.
+
+    The tables sources, categories, brands and products of `database` are
+    replaced.  Returns each merged name with its spellings and fact rows.
+    """
+    out = out_dir or run_dir(spark, "load_merged_names")
+    staged = stored(C.staging_defaults(_flat(spark, tables_dir).drop("source_id", "category_id", "brand_id")), "staged-products")
+    names = {table: stored(df, f"merged-{table}") for table, df in W.merged_names(staged).items()}
+    star = {table: df.select("id", F.col("name").alias(W.DIMENSIONS[table][1]), "spellings").distinct() for table, df in names.items()}
+    loaded = lake.replace_tables(
+        spark, database, {**star, "products": W.build_fact(staged, names)}, out, {"products": "category_id"}
+    )
+    parts = []
+    for table, (id_col, name_col) in W.DIMENSIONS.items():
+        used = loaded["products"].groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("products"))
+        parts.append(
+            loaded[table].join(used, "id", "left").select(
+                F.lit(table).alias("dimension"), F.col(name_col).alias("name"), "id", "spellings", F.coalesce("products", F.lit(0)).cast("long").alias("products")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _merged_sql(table: str, name: str) -> str:
+    return f"""
+SELECT '{table}' AS dimension, arg_min(name, (-n, name)) AS name, count(*) AS spellings, sum(n)::BIGINT AS products
+FROM (SELECT {name} AS name, count(*) AS n FROM staged GROUP BY 1) GROUP BY {folded('name')}"""
+
+
+_STAGED_NAMES = ", ".join(f"""{strip(f"coalesce({c}, 'Unknown')")} AS {c}""" for _, c in W.DIMENSIONS.values())
+#: The merged names without their ids, which are free.
+MERGED_NAMES_SQL = f"""
+WITH staged AS (
+  SELECT * FROM (SELECT {_STAGED_NAMES} FROM warehouse_products)
+  WHERE source_name <> '' AND category_name <> '' AND brand_name <> '')
+{' UNION ALL '.join(_merged_sql(table, name) for table, (_, name) in W.DIMENSIONS.items())}
+"""
+
+
+def mysql_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the star schema as a MySQL script that recreates and fills its four tables.
+
+    Returns one statement per table row.
+    """
+    out = out_dir or run_dir(spark, "mysql_script")
+    statements = stored(insert_statements(W.split_star(_flat(spark, tables_dir))), "insert-statements")
+    write_script(statements, f"{out}/script")
+    return statements.drop("place")
+
+
+def _value_sql(column: str) -> str:
+    if column in ("name", "scraped_at"):
+        text = column
+        for plain, escaped in ((r"'\'", r"'\\'"), ("chr(39)", "chr(39) || chr(39)"), ("chr(10)", r"'\n'"), ("chr(13)", r"'\r'")):
+            text = f"replace({text}, {plain}, {escaped})"
+        return f"coalesce(chr(39) || {text} || chr(39), 'NULL')"
+    return f"coalesce(CASE WHEN isfinite({column}::DOUBLE) THEN regexp_replace({column}::VARCHAR, '[.]0$', '') END, 'NULL')"
+
+
+def _inserts_sql(table: str, columns: list[str], rows: str) -> str:
+    values = " || ', ' || ".join(_value_sql(c) for c in columns)
+    return f"SELECT '{table}' AS table_name, id, 'INSERT INTO {table} VALUES (' || {values} || ');' AS statement FROM {rows}"
+
+
+MYSQL_SCRIPT_SQL = " UNION ALL ".join(
+    [_inserts_sql("products", W.FACT_COLUMNS, "warehouse_products")]
+    + [
+        _inserts_sql(table, ["id", "name"], f"(SELECT {id_col} AS id, min({name_col}) AS name FROM warehouse_products GROUP BY 1)")
+        for table, (id_col, name_col) in W.DIMENSIONS.items()
+    ]
+)
+
+
 def build_dimensions(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = DIMENSIONS
 ) -> DataFrame:

@@ -1,13 +1,11 @@
 """Resumable product ingest as a Structured Streaming query.
 
 Landed row files are read as a stream; each micro-batch appends the first row
-of every (shop, product_id) key the store does not hold yet.  The store is a
-Parquet folder with one sub-folder per micro-batch id and in it one per attempt:
-a batch replayed after a crash finds its committed attempt and adds nothing, or
-writes a new one; what an interrupted attempt left is never read.  Progress
-lives in the checkpoint location, so a restarted query resumes where it
-stopped.  Keys never expire: the check is an anti join against the store,
-not watermark state.
+of every (shop, product_id) key that the product store does not hold yet.
+Batches are stored under their number: one replayed after a crash finds itself
+committed and adds nothing.  Progress lives in the checkpoint location, so a
+restarted query resumes where it stopped.  Keys never expire: they are looked up
+in the store, not in watermark state.
 """
 
 from __future__ import annotations
@@ -15,20 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.operators.dedupe import KEY, unseen_first_rows
-from vitrine.session import committed_batches, write_once
-
-def read_store(spark: SparkSession, store_path: str, schema: StructType) -> DataFrame:
-    """The rows of all committed batches."""
-    folders = committed_batches(spark, store_path).values()
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, store_path: str, keys=KEY, seq: str = "page_row_id") -> None:
-    """Append one micro-batch's unseen keys; a batch already committed is not written again."""
-    spark = batch.sparkSession
-    new = unseen_first_rows(batch, read_store(spark, store_path, batch.schema), keys, seq)
-    write_once(spark, store_path, f"batch-{batch_id}", new.write.parquet)
+from vitrine.sources.product_store import append_unseen, stored_rows
 
 
 def run_catalog_ingest(
@@ -50,10 +35,10 @@ def run_catalog_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store_path))
+        stream.writeStream.foreachBatch(lambda df, number: append_unseen(df, store_path, f"batch-{number}"))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_store(spark, store_path, schema)
+    return stored_rows(spark, store_path, schema)
