@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.categories import path_root, with_category
 from vitrine.operators import cleaning as C
 from vitrine.operators import dedupe as D
 from vitrine.operators import reports as R
@@ -17,6 +18,9 @@ from vitrine.session import committed_batches, materialize, read_table, run_dir,
 from vitrine.sources import lake
 from vitrine.sources.text_files import write_csv, write_flat_tsv, write_jsonl, write_report
 
+#: Catalog database of the star built from full records.
+FULL_RECORDS = "vitrine_full_records"
+
 
 def land_records(spark: SparkSession, records: DataFrame, store: str) -> int:
     """Append unified records to a JSON-lines store, skipping landed rows already there.
@@ -155,29 +159,92 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.createDataFrame(rows, "output string, rows bigint").withColumn("folder", F.lit(out))
 
 
+def full_record_catalog(records: DataFrame, kept: DataFrame) -> DataFrame:
+    """The clean catalogue of enriched records: the columns of `clean_catalog`, from the records' own values.
+
+    `kept` has the landed rows of the records, for what records don't carry.
+    Dropped are records without a price above 1, priced above their list price,
+    or of a service category; of equal shop and name the newest stays.
+    """
+    landed = kept.select("page_row_id", "brand", "product_type", "crawl_category_name", "scraped_at", C.image_count("images").alias("num_images"))
+    rows = with_category(records.join(landed, "page_row_id"))
+    own_root = F.when(F.col("shop") == "shop_a", path_root("category_path")).otherwise(F.col("category"))
+    services = list(C.SERVICE_CATEGORIES)
+    sold = rows.where(C.price_reason("price", "market_price").isNull() & ~own_root.isin(services) & ~F.col("category").isin(services))
+    values = sold.select(
+        F.col("shop").alias("source"),
+        F.coalesce("name", F.lit(C.UNKNOWN_TEXT)).alias("name"),
+        C.repaired_brand("brand").alias("brand"),
+        "category",
+        "num_images",
+        "price",
+        F.coalesce("market_price", "price").alias("market_price"),
+        C.repaired_sold(F.col("sold_count")).alias("sold_count"),
+        C.repaired_stock(F.col("stock_quantity")).alias("stock_quantity"),
+        "scraped_at",
+        "page_row_id",
+    )
+    best = D.pick_per_key(values, ["source", "name"], C.newest_first_order())
+    return best.select("*", *C.discount_columns()).select(*C.CLEAN_COLUMNS)
+
+
+def refresh_full_records(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str = FULL_RECORDS
+) -> DataFrame:
+    """Run the refresh on enriched records and return the exported flat table.
+
+    Cleans what `enriched_catalogue` builds and writes it as CSV, replaces the
+    star in `database`, exports the flat table and publishes every report.
+    """
+    out = out_dir or run_dir(spark, "refresh_full_records")
+    records = stored(enriched_catalogue(spark, tables_dir, f"{out}/records"), "full-records")
+    kept = read_table(spark, tables_dir, "product_pages").join(records.select("page_row_id"), "page_row_id", "left_semi")
+    clean = stored(full_record_catalog(records, kept), "clean-records")
+    write_csv(clean, f"{out}/clean_catalog")
+    counts = {"clean_catalog": clean.count()}
+    staged = clean_to_staged(clean)
+    dims = {table: stored(names, f"new-{table}") for table, names in W.build_dimensions(staged).items()}
+    star = {**dims, "products": W.build_fact(staged, dims)}
+    star = lake.replace_tables(spark, database, star, f"{out}/star", {"products": "category_id"})
+    flat = stored(W.flatten_star(star["products"], star), "flat-products")
+    _export_and_report(flat, out, counts)
+    for table, rows in {**counts, **{name: df.count() for name, df in star.items()}}.items():
+        print(f"{table}: {rows} rows")
+    doubles = ("price", "market_price", "discount_amount", "discount_percent")
+    return flat.select(
+        "source_name", "name", "brand_name", "category_name", *[F.col(c).cast("double").alias(c) for c in doubles],
+        "has_discount", "sold_count", "stock_quantity", "scraped_at",
+    )
+
+
 def _warehouse_and_reports(spark: SparkSession, pages: DataFrame, out: str, counts: dict) -> None:
     """Clean, load the star, export the flat table and run every report, recording row counts."""
-    clean = materialize(C.clean_catalog(consolidated_export(pages)))
+    clean = stored(C.clean_catalog(consolidated_export(pages)), "clean-catalog")
     write_jsonl(clean, f"{out}/clean_catalog")
     counts["clean_catalog"] = clean.count()
-    staged = materialize(clean_to_staged(clean))
-    dims = {t: materialize(d) for t, d in W.build_dimensions(staged).items()}
-    fact = materialize(W.build_fact(staged, dims))
-    star = {"products": fact, **dims}
+    staged = clean_to_staged(clean)
+    dims = W.build_dimensions(staged)
+    star = {**dims, "products": W.build_fact(staged, dims)}
     for table, df in star.items():
         lake.write_parquet(df, f"{out}/star/{table}", partition_by="category_id" if table == "products" else None)
-        counts[table] = df.count()
-    flat = materialize(W.flatten_star(fact, dims))
+        star[table] = spark.read.schema(df.schema).parquet(f"{out}/star/{table}")
+        counts[table] = star[table].count()
+    _export_and_report(stored(W.flatten_star(star["products"], star), "flat-products"), out, counts)
+
+
+def _export_and_report(flat: DataFrame, out: str, counts: dict) -> None:
+    """Write the flat table by category and as tab text, and all reports over it, recording row counts."""
     lake.write_parquet(flat, f"{out}/flat_products", partition_by="category_id")
     write_flat_tsv(flat, f"{out}/flat_products_tsv")
     counts["flat_products"] = flat.count()
+
     def publish(name: str) -> tuple[str, int]:
         report, header, sep = REPORTS[name]
         result = materialize(report(flat))
         write_report(result, f"{out}/reports/{name}", header=header, sep=sep)
         return name, result.count()
 
-    # The reports only read the checkpointed flat table; submitting them together keeps
+    # The reports only read the stored flat table; submitting them together keeps
     # the cluster busy instead of running one small aggregate after another.
     with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
         counts.update(dict(pool.map(publish, REPORTS)))

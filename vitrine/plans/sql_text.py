@@ -78,3 +78,8 @@ u AS (
   SELECT product_id, review_id, min(created_at) AS created_at, max(star) FILTER (WHERE earliest) AS star,
          max(content) FILTER (WHERE earliest) AS content, bool_or(has_image) AS has_image
   FROM f GROUP BY ALL)"""
+
+_OFFSET_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+#: When a row was crawled: its own time if that has an offset, else the landing time.
+CRAWL_TIME = f"""coalesce(CASE WHEN regexp_matches(replace(trim(scraped_at), ' ', 'T'), '{_OFFSET_TIME}')
+                              THEN TRY_CAST(replace(trim(scraped_at), ' ', 'T') AS TIMESTAMPTZ) END, fetched_at)"""

@@ -21,15 +21,16 @@ BUCKET = "key_bucket"
 BUCKETS = 128
 
 
-def _bucket(keys: list[str], buckets: int) -> Column:
+def key_bucket(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _bucket_folders(spark: SparkSession, store: str, buckets: list[int]) -> list[str]:
-    """The folders of these buckets in all committed batches."""
+def bucket_folders(spark: SparkSession, store: str, buckets: list[int] | None) -> list[str]:
+    """The folders of these buckets, or of all, in every committed batch."""
     batches = set(committed_batches(spark, store).values())
     jvm = spark.sparkContext._jvm
-    some = jvm.org.apache.hadoop.fs.Path(f"{store}/*/attempt-*/{BUCKET}={{{','.join(map(str, buckets))}}}")
+    wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+    some = jvm.org.apache.hadoop.fs.Path(f"{store}/*/attempt-*/{BUCKET}={wanted}")
     found = some.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(some)
     folders = sorted(str(status.getPath()) for status in found or [])
     return [folder for folder in folders if folder.rsplit("/", 1)[0] in batches]
@@ -40,7 +41,7 @@ def stored_rows(spark: SparkSession, store: str, schema: StructType, buckets: li
     if buckets is None:
         folders = list(committed_batches(spark, store).values())
     else:
-        folders = _bucket_folders(spark, store, buckets) if buckets else []
+        folders = bucket_folders(spark, store, buckets) if buckets else []
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
@@ -57,7 +58,7 @@ def append_unseen(
     spark = batch.sparkSession
     if name in committed_batches(spark, store):
         return 0
-    firsts = materialize(unseen_first_rows(batch, None, keys, seq).withColumn(BUCKET, _bucket(keys, buckets)))
+    firsts = materialize(unseen_first_rows(batch, None, keys, seq).withColumn(BUCKET, key_bucket(keys, buckets)))
     touched = sorted(row[BUCKET] for row in firsts.select(BUCKET).distinct().collect())
     new = materialize(unseen_first_rows(firsts, stored_rows(spark, store, batch.schema, touched), keys, seq))
     count = new.count()
