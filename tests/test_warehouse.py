@@ -164,3 +164,27 @@ def test_numbers_and_texts_as_mysql_literals(spark):
     assert float(got[8]) == 5e-324 and got[9:] == ["NULL"] * 3
     text = spark.createDataFrame([("a\\b'c\nd\re\t",)], "v string")
     assert text.select(literal(text, "v")).first()[0] == "'a\\\\b''c\\nd\\re\t'"
+
+
+def test_failed_export_leaves_the_old_table(spark):
+    from vitrine.sources.jdbc import export_table, read_table
+
+    url = "jdbc:derby:memory:failed;create=true"
+    export_table(spark.createDataFrame([("a", 1.5, None)], "k string, v double, t string"), url, "T", ["k"])
+    # A key too long for the column ends the load half-way.
+    with pytest.raises(Exception, match="(?i)truncat|length"):
+        export_table(spark.createDataFrame([("b" * 600, 2.5, "x")], "k string, v double, t string"), url, "T", ["k"])
+    assert [tuple(r) for r in read_table(spark, url, "T").collect()] == [("a", 1.5, None)]
+    export_table(spark.createDataFrame([("c", 3.5, "x")], "k string, v double, t string"), url, "T", ["k"])
+    assert [tuple(r) for r in read_table(spark, url, "T").collect()] == [("c", 3.5, "x")]
+
+
+def test_export_statements_follow_the_database(spark):
+    from vitrine.sources.jdbc import export_statements
+
+    schema = spark.createDataFrame([], "k string, n long, t string, b boolean").schema
+    create, swap = export_statements(spark, "jdbc:mysql://db.example/shop", "offers", "offers_1", schema, ["k"])
+    assert create == (
+        "CREATE TABLE offers_1 (`K` VARCHAR(512) NOT NULL, `N` BIGINT, `T` LONGTEXT, `B` BIT(1), PRIMARY KEY (`K`))"
+    )
+    assert swap[1] == "RENAME TABLE offers_1 TO offers"
