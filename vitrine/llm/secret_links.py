@@ -31,7 +31,7 @@ WEAK = {
         4,
     ),
     "secret": (
-        r"(?<![A-Za-z0-9+/_-])((?=[a-z0-9+/_-]{0,99}[A-Z])(?=[A-Z0-9+/_-]{0,99}[a-z])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{32,}+={0,2})",
+        r"(?<![A-Za-z0-9+/_-])((?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{32,}+={0,2})",
         32,
     ),
     "endpoint": (r"""([a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+)""", 8),
