@@ -24,7 +24,12 @@ def test_attributes_are_read_whole():
         <p width="9" data-testid="footer" ID = main class='post "body"'>end</p>"""
     )
     assert kept_text(root, [], []) == "See the model and way end"
-    assert [e.names for e in judged_elements(root)] == [{"p"}, {"p", "main", "post", "body"}]
+    assert [e.names for e in judged_elements(root) if e.tag == "p"] == [{"p"}, {"p", "main", "post", "body"}]
+
+
+def test_names_about_other_elements_are_left_out():
+    root = parsed("<body class='no-sidebar menu'><article class='has-comments post'>x</article></body>")
+    assert [e.names for e in judged_elements(root)] == [{"article", "post"}]
 
 
 def test_left_out_elements_take_all_below_along():
@@ -59,3 +64,19 @@ def test_model_separates_unseen_layouts(spark):
     assert found[0].startswith("Town news The old mill") and "there too" not in found[0] and "Imprint" not in found[0] and "Next" not in found[0]
     assert found[21] == found[22] == ""
     assert page_text.main_text(spark, pages.limit(0)).count() == 0
+
+
+def test_articles_are_found_in_uncommon_layouts(spark):
+    text = " ".join(SENTENCES[:6])
+    links = "".join(f"<li><a href=x>Page {k}</a></li>" for k in range(6))
+    pages = {
+        f"<body class='no-sidebar'><main><p>{text}</p><p>{text}</p></main></body>": f"{text} {text}",
+        f"<body class='single sidebar'><nav><a href=/>Home</a></nav><article class='has-sidebar'><p>{text}</p></article></body>": text,
+        f"<body><div class=text>{text}<br>{text}</div></body>": f"{text} {text}",
+        f"<body><article><p>{text} <span class='ad'>Buy now</span></p><p>{text} <a class=share href=x>Share</a></p></article></body>": f"{text} {text}",
+        f"<body><div><ul>{links}</ul></div><article><h1>Town</h1><p>{text}</p></article></body>": f"Town {text}",
+    }
+    rows = [(k, "u", html) for k, html in enumerate(pages)]
+    rows += [(100 + k, "u", f"<article><p>{' '.join(SENTENCES[k % 9 :])} {k}.</p></article>") for k in range(60)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(len(pages))] == list(pages.values())

@@ -31,6 +31,12 @@ SIDE = [
     "section class=comments", "div id=comments", "div class='comment-list'", "div class='social share'", "ul class=breadcrumbs",
 ]
 
+#: Inline elements inside paragraphs, and whether their text belongs to the article.
+INLINE_NAMES = [
+    ("span class=ad", False), ("a class=share", False), ("span class='sponsored'", False), ("a class='social-button'", False),
+    ("span class=highlight", True), ("a class=link", True), ("em class=term", True), ("span id=name", True),
+]
+
 
 def composed_page(sentences: list[str], draw: random.Random) -> tuple[str, set[str]]:
     """A page in a random layout, and the marks (data in each block's text) of its main blocks."""
@@ -42,23 +48,29 @@ def composed_page(sentences: list[str], draw: random.Random) -> tuple[str, set[s
         if main:
             marks.add(mark)
         text = escape(" ".join(" ".join(draw.choice(sentences) for _ in range(6)).split()[:words]))
-        return f"<{tag}>{mark} {text}</{tag}>"
+        if not tag:
+            return f"{mark} {text}<br>"
+        if main and draw.random() < 0.25:
+            named, good = draw.choice(INLINE_NAMES)
+            text += block(named, good, draw.randint(1, 4)) + f"{mark} {draw.choice(sentences)}"
+        return f"<{tag}>{mark} {text}</{tag.split()[0]}>"
 
     def side() -> str:
-        opening = draw.choice(SIDE)
+        opening = draw.choice([*SIDE, "div", "div"])
         tag = opening.split()[0]
-        if draw.random() < 0.4:
+        if opening == "div" or draw.random() < 0.4:
             inner = "<ul>" + "".join(f"<li><a href=x>{block('span', False, 2)}</a></li>" for _ in range(draw.randint(2, 9))) + "</ul>"
         elif "comment" in opening:
             inner = "".join(f"<div class=comment>{block('p', False, draw.randint(5, 60))}</div>" for _ in range(draw.randint(1, 6)))
         else:
-            inner = "".join(block(draw.choice(("p", "div", "span")), False, draw.randint(2, 30)) for _ in range(draw.randint(1, 3)))
+            inner = "".join(block(draw.choice(("p", "div", "span", "")), False, draw.randint(2, 30)) for _ in range(draw.randint(1, 3)))
         return f"<{opening}>{inner}</{tag}>"
 
     opening = draw.choice(MAIN)
     body = [block("h1", True, draw.randint(2, 12))]
-    for _ in range(draw.randint(1, 12)):
-        body.append(block("p", True, draw.choice((2, 8, 30, 80, 150))))
+    paragraph = "" if draw.random() < 0.2 else "p"
+    for _ in range(draw.randint(1, 20)):
+        body.append(block(paragraph, True, draw.choice((0, 1, 1, 2, 2, 8, 30, 80, 150))))
         if draw.random() < 0.15:
             body.append("<ul>" + "".join(block("li", True, 10) for _ in range(draw.randint(2, 5))) + "</ul>")
         if draw.random() < 0.1:

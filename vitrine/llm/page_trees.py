@@ -26,6 +26,11 @@ PARAGRAPH_ENDS = set(
 )
 BORDERS = set("article aside body div fieldset footer form header html main nav ol section table td th ul".split())
 
+#: Elements that hold the whole page.
+WHOLE = {"html", "body"}
+#: First words of names that speak of other elements.
+BESIDE = {"has", "no", "with", "without", "not"}
+
 #: Name parts of tags, classes, ids and roles that tell what an element is for.
 MAIN_WORDS = set("article body content entry main post story text".split())
 SIDE_WORDS = set(
@@ -78,8 +83,7 @@ def parsed(html: str) -> Element:
         values = {a[0].lower(): a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(found["attrs"])}
         style = values.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-        named = " ".join(values.get(k, "") for k in ("class", "id", "role"))
-        new = Element(tag, at, frozenset(w.lower() for w in NAME_PART.findall(f"{tag} {named}")), hidden or tag in UNSEEN)
+        new = Element(tag, at, purpose(tag, [values.get(k, "") for k in ("class", "id", "role")]), hidden or tag in UNSEEN)
         at.children.append(new)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, place)
@@ -89,6 +93,20 @@ def parsed(html: str) -> Element:
     return root
 
 
+def purpose(tag: str, named: list[str]) -> frozenset[str]:
+    """The words of an element's tag, classes, id and role.
+
+    Names such as no-sidebar or has-comments tell what is beside an element, not
+    what it is, and those of the whole page tell nothing about its parts.
+    """
+    words = {tag}
+    for name in " ".join(named).split() if tag not in WHOLE else ():
+        parts = [w.lower() for w in NAME_PART.findall(name)]
+        if parts and parts[0] not in BESIDE:
+            words.update(parts)
+    return frozenset(words)
+
+
 def _text(at: Element, text: str) -> None:
     if text:
         at.children.append(unescape(text))
@@ -116,8 +134,12 @@ def measured(root: Element) -> list[Element]:
 
 
 def judged_elements(root: Element) -> list[Element]:
-    """The block elements with text, parents first: those that are kept or left out as a whole."""
-    return [e for e in measured(root) if e.chars and e.tag not in INLINE and e.parent]
+    """The elements with text that are kept or left out as a whole, parents first.
+
+    These are all blocks but the page itself, and the inline elements that have a
+    class, id or role.
+    """
+    return [e for e in measured(root) if e.chars and e.tag not in WHOLE and (e.tag not in INLINE or len(e.names) > 1)]
 
 
 def features(elements: list[Element]) -> list[list[float]]:
