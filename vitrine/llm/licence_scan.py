@@ -20,7 +20,6 @@ from vitrine.llm.words import LOWER_AZ, mapped_bytes, slices, word_codes
 #: Letters in lower case; all ASCII characters but letters and digits separate words.
 WORDS = bytes(b if chr(b).isalnum() or c > 127 else 32 for c, b in enumerate(LOWER_AZ))
 LEAST_RUN = 6
-MOST_GAP = 30
 LEAST_COVER = 0.5
 
 
@@ -92,24 +91,50 @@ def templates() -> tuple[dict[str, int], SuffixAutomaton, list[str], list[int]]:
     for phrase in PHRASES:
         for word in phrase.split():
             number.setdefault(word, len(number))
-    return number, SuffixAutomaton(coded), list(split), [len(c) for c in coded]
+    return number, SuffixAutomaton(coded), [label.split()[0] for label in split], [len(c) for c in coded]
 
 
-def chains(runs: list[tuple[int, int, dict[int, int]]]) -> list[tuple[int, set[int]]]:
-    """(licence, text words it covers) of every chain of runs, both in the same order and with short gaps."""
-    made: list[tuple[int, set[int]]] = []
-    open_chains: dict[int, tuple[int, int, set[int]]] = {}
+def best_chain(runs: list[tuple[int, int, int]], length: int) -> list[tuple[int, int]]:
+    """(first, last) text words of the runs that together cover most of one licence, in its order.
+
+    Runs are (last text word, words, last licence word), in text order.  For each
+    place in the licence the best chain that ends there is kept, so any run can
+    follow any earlier one, however far apart; of chains that cover the same the
+    one with fewer words in between is taken.
+    """
+    cover = np.full(length + 1, -np.inf)
+    last = np.zeros(length + 1)
+    cover[0] = 0
+    step = np.full(length + 1, -1)
+    made: list[tuple[int, int, int]] = []
+    for end, size, place in runs:
+        before = np.arange(place + 2)
+        gap = np.where(before > 0, end - size - last[: place + 2], 0.0)
+        added = np.minimum(np.minimum(size, place + 1 - before), np.where(before > 0, size + gap, size))
+        total = cover[: place + 2] + added - 1e-7 * np.maximum(gap, 0)
+        total[added <= 0] = -np.inf
+        from_place = int(total.argmax())
+        if total[from_place] > cover[place + 1]:
+            made.append((end - int(added[from_place]) + 1, end, int(step[from_place])))
+            cover[place + 1], last[place + 1], step[place + 1] = total[from_place], end, len(made) - 1
+    at = int(step[cover.argmax()])
+    chain = []
+    while at >= 0:
+        first, end, at = made[at]
+        chain.append((first, end))
+    return chain
+
+
+def chains(runs: list[tuple[int, int, dict[int, int]]], lengths: list[int]) -> list[tuple[int, set[int]]]:
+    """(licence, text words it covers) for the best chain of each licence that has any run."""
+    by_licence: dict[int, list[tuple[int, int, int]]] = {}
     for end, size, places in runs:
         for which, place in places.items():
-            text_end, licence_end, words = open_chains.get(which, (-1, -1, set()))
-            if words and end - size - text_end <= MOST_GAP and place > licence_end:
-                size_new = min(size, place - licence_end, end - text_end)
-            else:
-                size_new, words = size, set()
-                made.append((which, words))
-            words.update(range(end - size_new + 1, end + 1))
-            open_chains[which] = (end, place, words)
-    return made
+            by_licence.setdefault(which, []).append((end, size, place))
+    return [
+        (which, {word for first, end in best_chain(own, lengths[which]) for word in range(first, end + 1)})
+        for which, own in by_licence.items()
+    ]
 
 
 def covered(runs: list[tuple[int, int, dict[int, int]]], lengths: list[int]) -> dict[int, float]:
@@ -120,7 +145,7 @@ def covered(runs: list[tuple[int, int, dict[int, int]]], lengths: list[int]) ->
     """
     best: dict[int, float] = {}
     taken: set[int] = set()
-    for which, words in sorted(chains(runs), key=lambda c: (-len(c[1]), lengths[c[0]])):
+    for which, words in sorted(chains(runs, lengths), key=lambda c: (-len(c[1]), lengths[c[0]])):
         share = len(words - taken) / lengths[which]
         best[which] = max(best.get(which, 0.0), share)
         if share >= LEAST_COVER:

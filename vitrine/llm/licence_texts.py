@@ -1,4 +1,4 @@
-"""Wording of common licences and notices, by label."""
+"""Wording of common licences and notices, by label; words after the label tell several texts of one licence apart."""
 
 LICENCES = {
     "mit": """
@@ -47,6 +47,20 @@ License as published by the Free Software Foundation, either version 3 of the Li
 version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more
 details.""",
+    "gpl version-2": """
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+version 2 as published by the Free Software Foundation.""",
+    "apache-2 grants": """
+Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide,
+non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly
+display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.""",
+    "unlicense": """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make this dedication for
+the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.""",
     "mpl-2": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
