@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm import (
     benchmark_overlap,
@@ -125,8 +126,6 @@ def test_short_benchmark_items_are_found_whole(spark):
 
 
 def test_shards_hold_all_rows_in_gapless_near_equal_parts(spark, docs, empty):
-    from pyspark.sql import functions as F
-
     rows = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same', concat('text', id)) as text", "'x' as slot")
     placed = byte_shards.shard_by_bytes(rows, F.lit(10), F.col("text"), F.col("doc_id"), shards=7).collect()
     slots: dict[int, list[int]] = {}
@@ -287,3 +286,42 @@ def test_mixture_meets_its_weights(spark, docs, empty):
     assert source_mixture.mixed(docs).drop("epoch", "mix_position").columns == docs.columns
     assert source_mixture.mixed(docs).where("epoch = 0").count() == len(documents())
     assert source_mixture.mixed(empty).count() == 0
+
+
+def test_shards_cut_a_group_that_holds_most_rows(spark, monkeypatch):
+    monkeypatch.setattr(byte_shards, "PART_BYTES", 4000)
+    rows = [(k, "hot" if k % 3 else f"t{k}", 10 + k % 5) for k in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, bytes long")
+    placed = byte_shards.shard_by_bytes(table, F.col("bytes"), F.col("text"), F.col("doc_id"), shards=5)
+    parts = placed.collect()
+    assert sorted(r.doc_id for r in parts) == list(range(6000))
+    for shard in range(5):
+        own = sorted((r.slot, r.text) for r in parts if r.shard == shard)
+        assert [slot for slot, _ in own] == list(range(len(own)))
+        assert abs(sum(r.bytes for r in parts if r.shard == shard) - 12 * 1200) < 100
+        hot = [slot for slot, text in own if text == "hot"]
+        assert hot == list(range(hot[0], hot[0] + len(hot))) if hot else True
+
+
+def test_long_secrets_are_judged_whole(spark):
+    # Credentials made up for the test; the only capital letter and digit stand at the end.
+    token = "a" * 150 + "B7"
+    docs = spark.createDataFrame([(1, f"login: someone {token}")], "doc_id long, text string")
+    assert {s.name for s in secret_links.secret_spans(docs).first().spans} >= {"identifier", "secret"}
+
+
+def test_insertions_and_repeats_keep_a_licence_covered():
+    words = LICENCES["mit"].split()
+    for middle in (prose(7, 400), words[:12], words[:12] + prose(8, 50) + words[40:60]):
+        text = [*words[:80], *middle, *words[80:]]
+        found = licence_cover(" ".join(text))
+        assert found["mit"] > 0.97, (middle[:3], found)
+    apart = licence_cover(" ".join([*LICENCES["lgpl"].split(), *prose(9, 90), *LICENCES["gpl"].split()]))
+    assert apart["gpl"] > 0.9 and apart["lgpl"] > 0.9
+
+
+def licence_cover(text: str) -> dict[str, float]:
+    number, automaton, names, lengths = licence_scan.templates()
+    coded = np.array([number.get(w, -1) for w in text.encode().translate(licence_scan.WORDS).decode().split()])
+    cover = licence_scan._covers(coded, np.zeros(len(coded), int), automaton, lengths)[0]
+    return {names[which]: share for which, share in sorted(cover.items(), key=lambda c: c[1])}

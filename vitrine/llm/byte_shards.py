@@ -1,10 +1,14 @@
 """Shards of near-equal bytes by histogram sort, in DataFrame operations only.
 
-Rows are ordered by hashes of their group, then of their unit, then by position.
-The driver searches the borders between shards in that order: each round counts
-the exact bytes between evenly spaced probes around every open border and
-narrows it to one interval, until the bytes below it are close enough to their
-target.  Only then do the rows move, once.
+Rows are ordered by hashes of their group, then of their unit.  The driver
+searches the borders between shards in that order: each round counts the exact
+bytes between evenly spaced probes around every open border and narrows it to
+one interval, until the bytes below it are close enough to their target.
+
+Shards are dealt to tasks in parts: ranges of keys, and inside a group larger
+than a part ranges of its units.  The rows of every part are counted from the
+keys alone, so the first slot of each part is known before the rows move, once,
+and they are numbered on the way to wherever the result is written.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from vitrine.session import stored
 
 SPAN_BITS = 62
 PROBE_BITS = 10
-KEYS = ("k0", "k1", "k2")
+KEYS = ("k0", "k1")
+#: Bytes that one task sorts.
+PART_BYTES = 128 << 20
+PART = ("shard", "range", "large", "piece")
 
 
 def _hashed(column: Column) -> Column:
@@ -51,13 +58,13 @@ def _cells(keyed: DataFrame, brackets: list[tuple]) -> dict[tuple, list]:
 
 
 def shard_borders(keyed: DataFrame, shards: int, tolerance: float) -> list[tuple[int, ...]]:
-    """The smallest key of each shard but the first, as tuples of one to three keys.
+    """The smallest key of each shard but the first, as tuples of one or two keys.
 
-    `keyed` has size and the three keys.  The driver receives at most 2^PROBE_BITS
+    `keyed` has size and both keys.  The driver receives at most 2^PROBE_BITS
     sums per border and round.  A border is settled as soon as the bytes below it
     are within `tolerance` of a shard's share, which leaves groups whole where
     that is possible; otherwise it goes on into the group, and in the end to the
-    nearest border between two rows.
+    nearest border between two units.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
     slack = tolerance * total / shards
@@ -92,34 +99,40 @@ def shard_by_bytes(
     """The rows with the columns shard (0 to shards - 1) and slot (0, 1, 2... within the shard).
 
     The sums of `size` are near equal over the shards; rows of one `group` follow
-    each other and share a shard unless a border has to cut them.  `unit` orders
-    the rows of a group, and rows equal in both keep the order of the input.
-    Null groups and units are values like others; an empty input gives an empty
-    result.  Columns of the input named shard or slot are replaced.
+    each other and share a shard unless a border has to cut them.  Rows equal in
+    both group and `unit` always share a shard, in any order.  Null groups and
+    units are values like others; an empty input gives an empty result.  Columns
+    of the input named shard or slot are replaced.
     """
     rows = rows.drop("shard", "slot")
-    keyed = rows.select(
-        F.struct("*").alias("row"),
-        size.cast("long").alias("size"),
-        _hashed(group).alias("k0"),
-        _hashed(unit).alias("k1"),
-        F.monotonically_increasing_id().alias("k2"),
-    )
-    borders = shard_borders(stored(keyed.select("size", *KEYS), "shard-keys"), shards, tolerance)
-    shard = F.lit(0)
-    for border in borders:
-        least = F.struct(*(F.lit(v).cast("long").alias(k) for k, v in zip(KEYS, (*border, 0, 0), strict=False)))
-        shard = shard + (F.struct(*KEYS) >= least).cast("int")
-    ordered = (
-        keyed.withColumn("shard", shard)
-        .repartitionByRange("shard", *KEYS)
-        .sortWithinPartitions("shard", *KEYS)
-        .select("row", "shard", F.monotonically_increasing_id().alias("at"))
-    )
-    ordered = stored(ordered, "shards").withColumn("part", F.shiftright("at", 33))
-    runs = ordered.groupBy("shard", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shift = runs.select("shard", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    # One row per task of the exchange and shard, so it always fits a broadcast.
-    placed = ordered.join(F.broadcast(shift), ["shard", "part"])
-    return placed.select("row.*", "shard", (F.col("at") + F.col("shift")).alias("slot"))
+    keyed = rows.select(F.struct("*").alias("row"), size.cast("long").alias("size"), _hashed(group).alias("k0"), _hashed(unit).alias("k1"))
+    keys = stored(keyed.select("size", *KEYS), "shard-keys")
+    borders = shard_borders(keys, shards, tolerance)
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    # Fewer rows than there are parts, so it always fits a broadcast.
+    large = keys.groupBy("k0").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > PART_BYTES)
+    large = stored(large.select("k0", F.ceil(F.col("bytes") / PART_BYTES).alias("pieces")), "large-groups")
+
+    def dealt(keyed: DataFrame) -> DataFrame:
+        """The rows with the columns of PART."""
+        shard = F.lit(0)
+        for border in borders:
+            least = F.struct(*(F.lit(v).cast("long").alias(k) for k, v in zip(KEYS, (*border, 0), strict=False)))
+            shard = shard + (F.struct(*KEYS) >= least).cast("int")
+        range_bits = (total // PART_BYTES).bit_length()
+        own_piece = F.floor(F.col("k1") / 2.0**SPAN_BITS * F.col("pieces"))
+        return keyed.join(F.broadcast(large), "k0", "left").select(
+            *keyed.columns,
+            shard.alias("shard"),
+            F.shiftright("k0", SPAN_BITS - range_bits).alias("range"),
+            F.when(F.col("pieces").isNotNull(), F.col("k0")).otherwise(-1).alias("large"),
+            F.coalesce(own_piece, F.lit(0)).cast("long").alias("piece"),
+        )
+
+    counts = dealt(keys).groupBy(*PART).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("shard").orderBy(*PART[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = stored(counts.select(*PART, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")), "shard-parts")
+    within = F.row_number().over(Window.partitionBy(*PART).orderBy(*KEYS)) - 1
+    # A row per task, so it always fits a broadcast.
+    placed = dealt(keyed).withColumn("within", within).join(F.broadcast(firsts), list(PART))
+    return placed.select("row.*", "shard", (F.col("first") + F.col("within")).cast("long").alias("slot"))
