@@ -173,7 +173,9 @@ def learned_pieces(
     by_hash = Window.partitionBy("lang").orderBy("hash")
     hashes = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
     chosen = hashes.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
-    sample = rows.withColumn("hash", F.xxhash64("text")).join(chosen.select("lang", "hash"), ["lang", "hash"], "left_semi")
+    # Stored first, so that Spark knows how few they are and leaves the texts where they lie.
+    chosen = stored(chosen.select("lang", "hash"), "chosen-texts")
+    sample = rows.withColumn("hash", F.xxhash64("text")).join(chosen, ["lang", "hash"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
