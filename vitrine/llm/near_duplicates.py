@@ -8,20 +8,23 @@ step forms all pairs of a group:
 
 1. In each band bucket every member is compared with one pivot, the member that
    shares the most buckets with others (an original rather than a remote copy).
-2. Members that stay apart from their pivot are compared with those other
-   members of the bucket that the bit-count estimate and an exact bound leave
-   possible.  The bound comes from where each member differs from the pivot.
+2. Members of a bucket that still holds different groups are dealt anew, by the
+   shingles in which they differ from the pivot.  What the whole bucket shares,
+   such as common boilerplate, no longer brings them together.  Small new
+   buckets are compared directly, large ones get a pivot again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitrine.llm.rows import NO_ID, row_keys
 from vitrine.llm.words import shingle_hashes, slices
@@ -34,10 +37,10 @@ HASHES = BANDS * ROWS
 PLANE_WORDS = (HASHES + 63) // 64
 #: Standard deviations by which an estimate may fall short of the threshold.
 MARGIN = 4.5
-#: 64-bit words that mark where a member differs from its pivot.
-DIFFERENCE_WORDS = 8
 #: Members compared with one copy of a pivot's text.
-PER_SALT = 500
+PER_SALT = 100
+#: Members of a new bucket that are compared directly; four times as many after each further pivot.
+DIRECT = 32
 
 _PARTS = np.random.default_rng(20_011)
 _FACTORS = _PARTS.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -125,25 +128,14 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def marked(shingles: np.ndarray) -> np.ndarray:
-    """DIFFERENCE_WORDS words with a bit set for every shingle; different shingles may share a bit."""
-    bits = np.zeros(DIFFERENCE_WORDS * 64, np.uint8)
-    bits[shingles % np.uint64(len(bits))] = 1
-    return np.packbits(bits, bitorder="little").view(np.int64)
+def beside_pivots(
+    texts: DataFrame, pairs: DataFrame, words: int, measure: Callable[[np.ndarray, np.ndarray], tuple], columns: str
+) -> DataFrame:
+    """(a, b) and what `measure` gives for the shingles of a and b, for every pair of document ids.
 
-
-def least_union(a: Column, b: Column) -> Column:
-    """A number of shingles that two marked sets hold together at least."""
-    return sum((F.bit_count(a.getItem(k).bitwiseOR(b.getItem(k))) for k in range(DIFFERENCE_WORDS)), F.lit(0))
-
-
-def shared_shingles(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Exact set sizes and overlap of every (a, b) pair of document ids.
-
-    `missing` marks the shingles of `b` that `a` lacks, `extra` those only `a` has.
     The text of `b` is sent once for each PER_SALT of its partners, so the
     partners of one document are spread over many tasks, and each task holds
-    one set at a time.
+    one set at a time.  `columns` names the measured columns with their types.
     """
     salts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PER_SALT).cast("int").alias("salts"))
     partners = pairs.join(salts, "b").select(
@@ -153,6 +145,8 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame
         F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(0).alias("role")
     )
     placed = texts.join(partners.unionByName(pivots), "id").repartition("b", "salt").sortWithinPartitions("b", "salt", "role")
+    schema = StructType.fromDDL(f"a long, b long, {columns}")
+    arrow = to_arrow_schema(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
@@ -167,26 +161,34 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame
                         at, held = (b, salt), []
                     if role == 0:
                         held.append(distinct)
-                        continue
-                    for other in held:
-                        found = np.searchsorted(other, distinct)
-                        found[found == len(other)] = 0
-                        common = other[found] == distinct
-                        lacked = np.ones(len(other), bool)
-                        lacked[found[common]] = False
-                        differ = marked(other[lacked]), marked(distinct[~common])
-                        out.append((own, b, len(distinct), len(other), int(common.sum()), *differ))
+                    else:
+                        out += [(own, b, *measure(distinct, other)) for other in held]
                 if out:
-                    *counts, missing, extra = zip(*out, strict=True)
-                    marks = [pa.array(c, pa.list_(pa.int64())) for c in (missing, extra)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(c, pa.int64()) for c in counts), *marks],
-                        ["a", "b", "n_a", "n_b", "shared", "missing", "extra"],
-                    )
-
-    return placed.select("id", "b", "salt", "role", "text").mapInArrow(
-        compare, "a long, b long, n_a long, n_b long, shared long, missing array<long>, extra array<long>"
-    )
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), arrow, strict=True)], schema=arrow)
+
+    return placed.select("id", "b", "salt", "role", "text").mapInArrow(compare, schema)
+
+
+def near_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the (a, b) pairs whose full shingle sets are alike enough."""
+
+    def overlap(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+        return len(own) + len(other), int(np.isin(own, other, assume_unique=True).sum())
+
+    measured = beside_pivots(texts, pairs, words, overlap, "both long, shared long")
+    return measured.where(F.col("shared") * (100 + percent) >= percent * F.col("both")).select("a", "b")
+
+
+def leading_shingles(own: np.ndarray, pivot: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, those that the pivot lacks before those it has.
+
+    They are so many that two sets alike by `percent` have one of them in
+    common: such sets share at least that part of either, and both are put in
+    the same order.
+    """
+    known = np.isin(own, pivot, assume_unique=True)
+    ordered = np.concatenate([own[~known], own[known]])
+    return ordered[: len(own) - -(-percent * len(own) // 100) + 1].view(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -209,35 +211,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     in_buckets = sets.select("id", F.explode("keys").alias("key"))
     shared = in_buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(in_buckets.join(shared, "key"), "bucket-members")
-    ranked = members.groupBy("id").agg(F.sum("size").alias("ties")).join(sets.select("id", "bits"), "id")
-    members = stored(members.select("key", "id").join(ranked, "id"), "ranked-members")
-    pivots = members.groupBy("key").agg(
-        F.max(F.struct("ties", F.negative("id").alias("order"), "bits")).alias("p")
-    ).select("key", F.negative("p.order").alias("pivot"), F.col("p.bits").alias("pivot_bits"))
-
-    least = least_estimate(percent / 100)
-    close = F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    to_pivot = members.join(pivots, "key").select("key", "id", "bits", "pivot", "pivot_bits")
-    to_pivot = stored(to_pivot, "pivots")
-    pairs = (
-        to_pivot.where((F.col("id") != F.col("pivot")) & (estimated_similarity(F.col("bits"), F.col("pivot_bits")) >= least))
-        .select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        .distinct()
-    )
+    ranks = members.groupBy("id").agg(F.sum("size").alias("ties")).join(sets.select("id", "bits"), "id")
+    ranks = stored(ranks, "ranks")
     texts = stored(
-        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(
-            members.select("id").distinct(), "id", "left_semi"
-        ),
+        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ranks, "id", "left_semi"),
         "candidate-texts",
     )
-    measured = stored(shared_shingles(texts, pairs, words), "pivot-overlaps")
-    links = measured.where(close).select("a", "b")
-    found = stored(connected_components(links), "first-components")
-
-    more = stored(_left_possible(to_pivot, measured, found, least, percent), "further-pairs")
-    if more.limit(1).count():
-        more_links = shared_shingles(texts, more, words).where(close).select("a", "b")
-        found = connected_components(links.unionByName(more_links))
+    least = least_estimate(percent / 100)
+    to_pivot = stored(_beside_pivot(members, ranks), "pivots")
+    pairs = _likely_pairs(to_pivot, least)
+    links, direct = None, DIRECT
+    while True:
+        near = near_pairs(texts, pairs, words, percent)
+        links = stored(near if links is None else links.unionByName(near), "links")
+        found = stored(connected_components(links), "components")
+        buckets = stored(_new_buckets(texts, to_pivot, found, words, percent), "new-buckets")
+        if not buckets.limit(1).count():
+            break
+        to_pivot = stored(_beside_pivot(buckets.where(F.col("size") > direct), ranks), "pivots")
+        small = _beside_others(buckets.where(F.col("size") <= direct), ranks)
+        pairs = stored(_likely_pairs(to_pivot.unionByName(small), least), "further-pairs")
+        direct *= 4
 
     by_set = sets.select("set_hash", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     by_set = by_set.select("set_hash", F.coalesce("component", "id").alias("component"))
@@ -263,40 +257,55 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
-def _left_possible(to_pivot: DataFrame, measured: DataFrame, found: DataFrame, least: float, percent: int) -> DataFrame:
-    """Pairs of one bucket, still in different components, that may yet be linked.
+def _beside_pivot(members: DataFrame, ranks: DataFrame) -> DataFrame:
+    """(key, a, b, a_bits, b_bits): every other member of a bucket beside its pivot, the one with the most ties."""
+    ranked = members.select("key", "id").join(ranks, "id")
+    pivots = ranked.groupBy("key").agg(F.max(F.struct("ties", F.negative("id").alias("order"), "bits")).alias("p"))
+    pivots = pivots.select("key", F.negative("p.order").alias("b"), F.col("p.bits").alias("b_bits"))
+    return ranked.join(pivots, "key").where("id != b").select("key", F.col("id").alias("a"), "b", F.col("bits").alias("a_bits"), "b_bits")
+
+
+def _beside_others(members: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The same columns for members outside a bucket's largest group, beside those of its other groups."""
+    ranked = members.join(ranks.select("id", "bits"), "id")
+    apart, others = ranked.where("component != largest").alias("x"), ranked.alias("y")
+    once = F.expr("y.component = y.largest or x.id < y.id")
+    return apart.join(others, F.expr("x.key = y.key and x.component != y.component") & once).select(
+        "x.key", F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.bits").alias("a_bits"), F.col("y.bits").alias("b_bits")
+    )
+
+
+def _likely_pairs(beside: DataFrame, least: float) -> DataFrame:
+    """The distinct pairs that their packed bits leave possible."""
+    return beside.where(estimated_similarity(F.col("a_bits"), F.col("b_bits")) >= least).select("a", "b").distinct()
+
+
+def _new_buckets(texts: DataFrame, to_pivot: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
+    """(key, id, component, size, largest) of members that may yet be near another group of their bucket.
 
-    With the overlaps of both members with the pivot known, the shingles two
-    members share are at most those of the pivot that neither lacks plus those
-    that both can have besides it.
+    Members are dealt by pivot and leading shingle, and only buckets that hold
+    several groups are kept.  A pivot is in none of its new buckets, so the next
+    pivots rank below it.
     """
-    differences = ["n_a", "n_b", "shared", "missing", "extra"]
-    known = measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), *differences).distinct()
-    label = found.select(F.col("node").alias("id"), "component")
-    rows = (
-        to_pivot.join(known, ["id", "pivot"], "left")
-        .join(label, "id", "left")
-        .select("key", "id", "pivot", "bits", *differences, F.coalesce("component", "id").alias("component"))
+    heads = found.select(F.col("node").alias("b"), F.col("component").alias("head"))
+    labels = found.select(F.col("node").alias("a"), "component")
+    placed = to_pivot.select("key", "a", "b").join(labels, "a", "left").join(heads, "b", "left")
+    placed = stored(placed.withColumn("apart", F.coalesce("component", "a") != F.coalesce("head", "b")), "bucket-groups")
+    mixed = placed.where("apart").select("key").distinct()
+    pairs = stored(placed.join(mixed, "key", "left_semi").select("a", "b").distinct(), "mixed-buckets")
+
+    def leading(own: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray]:
+        return (leading_shingles(own, pivot, percent),)
+
+    dealt = beside_pivots(texts, pairs, words, leading, "leading array<long>")
+    dealt = dealt.select(F.col("a"), "b", F.explode("leading").alias("shingle")).join(labels, "a", "left")
+    dealt = stored(
+        dealt.select(F.xxhash64("b", "shingle").alias("key"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component")),
+        "leading-shingles",
     )
-    heads = label.select(F.col("id").alias("pivot"), F.col("component").alias("head"))
-    rows = stored(rows.join(heads, "pivot", "left").withColumn("head", F.coalesce("head", "pivot")), "bucket-labels")
-    apart = rows.where(F.col("component") != F.col("head")).alias("x")
-    others = rows.where(F.col("id") != F.col("pivot")).alias("y")
-    both = F.col("x.n_a") + F.col("y.n_a")
-    of_pivot = F.least("x.shared", "y.shared", F.col("x.n_b") - least_union(F.col("x.missing"), F.col("y.missing")))
-    besides_x, besides_y = F.col("x.n_a") - F.col("x.shared"), F.col("y.n_a") - F.col("y.shared")
-    besides = F.least(besides_x, besides_y, besides_x + besides_y - least_union(F.col("x.extra"), F.col("y.extra")))
-    measured_both = F.col("x.n_a").isNotNull() & F.col("y.n_a").isNotNull()
-    possible = ~measured_both | ((of_pivot + besides) * (100 + percent) >= percent * both)
-    return (
-        apart.join(
-            others,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("y.head")) | (F.col("x.id") < F.col("y.id")))
-            & possible
-            & (estimated_similarity(F.col("x.bits"), F.col("y.bits")) >= least),
-        )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
+    groups = dealt.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    several = groups.groupBy("key").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("groups")
     )
+    several = several.where("groups > 1").select("key", "size", F.col("most.component").alias("largest"))
+    return dealt.join(several, "key")
