@@ -40,7 +40,7 @@ MARGIN = 4.5
 #: Members compared with one copy of a pivot's text.
 PER_SALT = 100
 #: Members of a new bucket that are compared directly; four times as many after each further pivot.
-DIRECT = 32
+DIRECT = 128
 
 _PARTS = np.random.default_rng(20_011)
 _FACTORS = _PARTS.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -218,19 +218,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "candidate-texts",
     )
     least = least_estimate(percent / 100)
-    to_pivot = stored(_beside_pivot(members, ranks), "pivots")
+    to_pivot = stored(_beside_pivot(members.withColumn("component", F.col("id")), ranks), "pivots")
     pairs = _likely_pairs(to_pivot, least)
     links, direct = None, DIRECT
     while True:
-        near = near_pairs(texts, pairs, words, percent)
-        links = stored(near if links is None else links.unionByName(near), "links")
-        found = stored(connected_components(links), "components")
+        near = stored(near_pairs(texts, pairs, words, percent), "links")
+        if links is None or near.limit(1).count():
+            links = near if links is None else links.unionByName(near)
+            found = stored(connected_components(links), "components")
+        if to_pivot is None:
+            break
         buckets = stored(_new_buckets(texts, to_pivot, found, words, percent), "new-buckets")
         if not buckets.limit(1).count():
             break
-        to_pivot = stored(_beside_pivot(buckets.where(F.col("size") > direct), ranks), "pivots")
-        small = _beside_others(buckets.where(F.col("size") <= direct), ranks)
-        pairs = stored(_likely_pairs(to_pivot.unionByName(small), least), "further-pairs")
+        beside = _beside_others(buckets.where(F.col("size") <= direct), ranks)
+        large, to_pivot = buckets.where(F.col("size") > direct), None
+        if large.limit(1).count():
+            to_pivot = stored(_beside_pivot(large, ranks), "pivots")
+            beside = beside.unionByName(to_pivot)
+        pairs = stored(_likely_pairs(beside, least), "further-pairs")
         direct *= 4
 
     by_set = sets.select("set_hash", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -258,11 +264,17 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 
 def _beside_pivot(members: DataFrame, ranks: DataFrame) -> DataFrame:
-    """(key, a, b, a_bits, b_bits): every other member of a bucket beside its pivot, the one with the most ties."""
-    ranked = members.select("key", "id").join(ranks, "id")
-    pivots = ranked.groupBy("key").agg(F.max(F.struct("ties", F.negative("id").alias("order"), "bits")).alias("p"))
-    pivots = pivots.select("key", F.negative("p.order").alias("b"), F.col("p.bits").alias("b_bits"))
-    return ranked.join(pivots, "key").where("id != b").select("key", F.col("id").alias("a"), "b", F.col("bits").alias("a_bits"), "b_bits")
+    """Every other member of a bucket as `a` beside its pivot `b`, the one with the most ties.
+
+    Columns are key, a, b, the packed bits of both and whether they are still in
+    different groups (`apart`).
+    """
+    ranked = members.select("key", "id", "component").join(ranks, "id")
+    pivots = ranked.groupBy("key").agg(F.max(F.struct("ties", F.negative("id").alias("order"), "bits", "component")).alias("p"))
+    pivots = pivots.select("key", F.negative("p.order").alias("b"), F.col("p.bits").alias("b_bits"), F.col("p.component").alias("head"))
+    return ranked.join(pivots, "key").where("id != b").select(
+        "key", F.col("id").alias("a"), "b", F.col("bits").alias("a_bits"), "b_bits", F.expr("component != head").alias("apart")
+    )
 
 
 def _beside_others(members: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -271,13 +283,14 @@ def _beside_others(members: DataFrame, ranks: DataFrame) -> DataFrame:
     apart, others = ranked.where("component != largest").alias("x"), ranked.alias("y")
     once = F.expr("y.component = y.largest or x.id < y.id")
     return apart.join(others, F.expr("x.key = y.key and x.component != y.component") & once).select(
-        "x.key", F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.bits").alias("a_bits"), F.col("y.bits").alias("b_bits")
+        "x.key", F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.bits").alias("a_bits"), F.col("y.bits").alias("b_bits"),
+        F.lit(True).alias("apart"),
     )
 
 
 def _likely_pairs(beside: DataFrame, least: float) -> DataFrame:
-    """The distinct pairs that their packed bits leave possible."""
-    return beside.where(estimated_similarity(F.col("a_bits"), F.col("b_bits")) >= least).select("a", "b").distinct()
+    """The distinct pairs of different groups that their packed bits leave possible."""
+    return beside.where(F.col("apart") & (estimated_similarity(F.col("a_bits"), F.col("b_bits")) >= least)).select("a", "b").distinct()
 
 
 def _new_buckets(texts: DataFrame, to_pivot: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
