@@ -3,15 +3,16 @@
 Every distinct shingle set gets a MinHash signature.  Bands of full minima find
 candidates; only the low bits of the minima are kept, packed into words, and
 their bit counts estimate the similarity of a candidate pair before its full
-shingle sets are compared.  Exact copies are one node from the start, and no
-step forms all pairs of a group:
+shingle sets are compared.  Exact copies are one node from the start, and only
+small buckets are ever compared member by member:
 
 1. In each band bucket every member is compared with one pivot, the member that
    shares the most buckets with others (an original rather than a remote copy).
 2. Members of a bucket that still holds different groups are dealt anew, by the
    shingles in which they differ from the pivot.  What the whole bucket shares,
    such as common boilerplate, no longer brings them together.  Small new
-   buckets are compared directly, large ones get a pivot again.
+   buckets are compared directly, large ones get a pivot again; what counts as
+   small grows with each pass, so the search ends.
 """
 
 from __future__ import annotations
