@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -53,6 +56,39 @@ def test_similar_products_ignore_order_accents_and_repeats(spark):
     assert [tuple(r) for r in similar_products(cons).collect()] == [("1", "8", 1.0)]
 
 
+def test_similar_products_of_any_length(spark):
+    # Made-up names of 1 to 40 words; the longest are not cut but compared one by one.
+    rng = random.Random(5)
+    rows, sets = [], {"shop_a": {}, "shop_b": {}}
+    for i in range(300):
+        base = rng.sample(range(60), rng.randint(1, 40))
+        for shop in sets:
+            words = {f"w{w}" for w in base if rng.random() > 0.08} | {f"w{rng.randrange(900)}" for _ in range(rng.randint(0, 2))}
+            sets[shop][f"{i:03d}"] = words
+            rows.append((shop, f"{i:03d}", " ".join(words)))
+    want = {}
+    for i, a in sets["shop_a"].items():
+        less, match = min((-len(a & b) / max(len(a | b), 1), j) for j, b in sets["shop_b"].items())
+        if -less >= 0.7:
+            want[i] = (match, -less)
+    got = similar_products(spark.createDataFrame(rows, "shop string, product_id string, name string")).collect()
+    assert {r.product_id_a: (r.product_id_b, r.similarity) for r in got} == want
+
+
+def test_similar_products_of_few_words_are_not_compared_in_pairs(spark):
+    # 30,000 names against 3,000, every word in a tenth of them or more: each name differs in its last word only.
+    def named(shop: str, step: int):
+        digits = [F.concat(F.lit(f"d{k}x"), F.floor(F.col("id") / 10**k) % 10) for k in range(5)]
+        ids = spark.range(0, 30_000, step)
+        return ids.select(F.lit(shop).alias("shop"), F.format_string("%05d", "id").alias("product_id"), F.concat_ws(" ", F.lit("kem duong da ban dem"), *digits).alias("name"))
+
+    started = time.monotonic()
+    got = similar_products(named("shop_a", 1).unionAll(named("shop_b", 10))).collect()
+    assert time.monotonic() - started < 60
+    want = {f"{i:05d}": (f"{i - i % 10:05d}", 9 / 11 if i % 10 else 1.0) for i in range(30_000)}
+    assert {r.product_id_a: (r.product_id_b, r.similarity) for r in got} == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_shop_price_index(spark, scale):
     tables = f"{data_root()}/{scale}"
