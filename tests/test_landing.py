@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,15 @@ def test_enriched_catalogue_carries_reviews_comments_and_variants(spark, scale,
     copy = spark.read.parquet(scratch + "/out/keyed_copy")
     assert copy.columns == [*U.EXPORT_COLUMNS, *(f"{c}_json" for c in U.EXPORT_JSON)]
     assert copy.count() == got.count() and copy.where("source = 'shop_a' and variants_json is null").count() == 0
+
+
+def _bytes_below(folder: str) -> int:
+    return sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+
+
+def test_landed_records_are_compressed(spark, scratch):
+    # Made-up records with much repeated text, as landed reviews have.
+    records = spark.range(500).select(F.col("id").alias("page_row_id"), F.repeat(F.lit("kem duong da "), 200).alias("name"))
+    assert J.land_records(spark, records, f"{scratch}/store") == 500
+    assert _bytes_below(f"{scratch}/store") < 500 * 200 * 13 / 10
+    assert J.read_landed(spark, f"{scratch}/store", records.schema).exceptAll(records).count() == 0
