@@ -94,3 +94,10 @@ def test_landed_records_are_compressed(spark, scratch):
     assert J.land_records(spark, records, f"{scratch}/store") == 500
     assert _bytes_below(f"{scratch}/store") < 500 * 200 * 13 / 10
     assert J.read_landed(spark, f"{scratch}/store", records.schema).exceptAll(records).count() == 0
+
+
+def test_enriched_records_are_compressed(spark, scratch):
+    kept = J.enriched_catalogue(spark, f"{data_root()}/sf0.001", f"{scratch}/out").count()
+    lines = spark.read.text(f"{scratch}/out/records").agg(F.count("value"), F.sum(F.length("value"))).first()
+    assert lines[0] == kept
+    assert _bytes_below(f"{scratch}/out/records") < lines[1] / 2
