@@ -13,6 +13,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 from tests.test_analysis import _slug
 from vitrine.operators import reports as R
+from vitrine.operators import similar_names
 from vitrine.operators.similar_names import similar_products
 from vitrine.plans import analysis_jobs as A
 from vitrine.plans import catalogue_jobs as C
@@ -89,6 +90,17 @@ def test_similar_products_of_few_words_are_not_compared_in_pairs(spark):
     assert {r.product_id_a: (r.product_id_b, r.similarity) for r in got} == want
 
 
+def test_long_names_with_a_close_counterpart_are_not_compared_one_by_one(spark, monkeypatch):
+    # 200 made-up names of 43 words, 40 of them the same everywhere; the counterparts lack one word and have another.
+    compared, compare = [], similar_names._closest_by_rare_words
+    monkeypatch.setattr(similar_names, "_closest_by_rare_words", lambda names, *rest: compared.append(names.count()) or compare(names, *rest))
+    common = " ".join(f"c{k}" for k in range(40))
+    rows = [(shop, f"{i:03d}", f"{common} x{i} y{i} {shop[-1]}{i}") for i in range(200) for shop in ("shop_a", "shop_b")]
+    got = similar_products(spark.createDataFrame(rows, "shop string, product_id string, name string")).collect()
+    assert {r.product_id_a: (r.product_id_b, r.similarity) for r in got} == {f"{i:03d}": (f"{i:03d}", 42 / 44) for i in range(200)}
+    assert sum(compared) == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_shop_price_index(spark, scale):
     tables = f"{data_root()}/{scale}"
