@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from vitrine.llm import near_duplicates
 from vitrine.llm.near_duplicates import leading_shingles, near_duplicate_groups
 
 
@@ -38,3 +39,34 @@ def test_groups_among_common_boilerplate(spark):
             expected[page + 1] = page
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4)
     assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
+def test_remote_copies_of_one_text_are_compared_once(spark, monkeypatch):
+    """A made-up text of 400 words in 80 near copies and 20 more remote ones, which share most of it with all others."""
+    compared, beside = [], near_duplicates._beside_others
+
+    def counted(*args):
+        pairs = beside(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_beside_others", counted)
+    draw = random.Random(8)
+    text = [f"word{k}" for k in range(400)]
+    rows = [(0, " ".join(text))]
+    for copy in range(1, 101):
+        changed = set(draw.sample(range(400), 4 if copy <= 80 else 18))
+        rows.append((copy, " ".join(f"copy{copy}at{k}" if k in changed else w for k, w in enumerate(text))))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+
+    def shingles(value: str) -> set[tuple]:
+        words = value.split()
+        return {tuple(words[k : k + 4]) for k in range(len(words) - 3)}
+
+    sets = [shingles(value) for _, value in rows]
+    linked = [[j for j, other in enumerate(sets) if 100 * len(own & other) >= 80 * len(own | other)] for own in sets]
+    least = list(range(len(rows)))
+    for _ in rows:
+        least = [min(least[j] for j in near) for near in linked]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+    assert 0 < sum(compared) <= len(rows) ** 2

@@ -12,7 +12,9 @@ small buckets are ever compared member by member:
    shingles in which they differ from the pivot.  What the whole bucket shares,
    such as common boilerplate, no longer brings them together.  Small new
    buckets are compared directly, large ones get a pivot again; what counts as
-   small grows with each pass, so the search ends.
+   small grows with each pass, so the search ends.  Where the new buckets would
+   bring the same members together more often than the old one, as with remote
+   copies of one text, the old one is compared once and done.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ MARGIN = 4.5
 PER_SALT = 100
 #: Members of a new bucket that are compared directly; four times as many after each further pivot.
 DIRECT = 128
+#: Bits that mark which documents may be candidates; the others' texts stay where they are.
+MARKS = 1 << 26
 
 _PARTS = np.random.default_rng(20_011)
 _FACTORS = _PARTS.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -214,8 +218,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = stored(in_buckets.join(shared, "key"), "bucket-members")
     ranks = members.groupBy("id").agg(F.sum("size").alias("ties")).join(sets.select("id", "bits"), "id")
     ranks = stored(ranks, "ranks")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = stored(
-        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ranks, "id", "left_semi"),
+        # Not a semi join, which Spark would move before the marks and deal out all texts for.
+        _marked(texts, ranks).join(ranks.select("id"), "id"),
         "candidate-texts",
     )
     least = least_estimate(percent / 100)
@@ -232,8 +238,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         buckets = stored(_new_buckets(texts, to_pivot, found, words, percent), "new-buckets")
         if not buckets.limit(1).count():
             break
-        beside = _beside_others(buckets.where(F.col("size") <= direct), ranks)
-        large, to_pivot = buckets.where(F.col("size") > direct), None
+        texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-left")
+        small = F.col("whole") | (F.col("size") <= direct)
+        beside = _beside_others(buckets.where(small), ranks)
+        large, to_pivot = buckets.where(~small), None
         if large.limit(1).count():
             to_pivot = stored(_beside_pivot(large, ranks), "pivots")
             beside = beside.unionByName(to_pivot)
@@ -264,6 +272,19 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `id` is among the ids, and few others, without moving any row.
+
+    Sent to the tasks is one bit per hash of an id, MARKS at most, however many ids there are.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    part, place = F.bitmap_bucket_number(cell).alias("part"), F.bitmap_bit_position(cell)
+    marks = ids.groupBy(part).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.select("*", part).join(F.broadcast(marks), "part")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def _beside_pivot(members: DataFrame, ranks: DataFrame) -> DataFrame:
     """Every other member of a bucket as `a` beside its pivot `b`, the one with the most ties.
 
@@ -295,10 +316,11 @@ def _likely_pairs(beside: DataFrame, least: float) -> DataFrame:
 
 
 def _new_buckets(texts: DataFrame, to_pivot: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
-    """(key, id, component, size, largest) of members that may yet be near another group of their bucket.
+    """(key, id, component, size, largest, whole) of members that may yet be near another group of their bucket.
 
     Members are dealt by pivot and leading shingle, and only buckets that hold
-    several groups are kept.  A pivot is in none of its new buckets, so the next
+    several groups are kept.  All members beside a pivot stay one bucket
+    (`whole`) where that makes fewer pairs.  A pivot is in none of its new buckets, so the next
     pivots rank below it.
     """
     heads = found.select(F.col("node").alias("b"), F.col("component").alias("head"))
@@ -314,12 +336,25 @@ def _new_buckets(texts: DataFrame, to_pivot: DataFrame, found: DataFrame, words:
     dealt = beside_pivots(texts, pairs, words, leading, "leading array<long>")
     dealt = dealt.select(F.col("a"), "b", F.explode("leading").alias("shingle")).join(labels, "a", "left")
     dealt = stored(
-        dealt.select(F.xxhash64("b", "shingle").alias("key"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component")),
+        dealt.select(F.xxhash64("b", "shingle").alias("key"), "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("component")),
         "leading-shingles",
     )
-    groups = dealt.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    undealt = pairs.join(labels, "a", "left").select(
+        F.xxhash64("b").alias("key"), "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("component")
+    )
+    several = stored(_several_groups(dealt), "shared-shingles")
+    total = several.groupBy("b").agg(F.sum("pairs").alias("total"))
+    whole = stored(_several_groups(undealt).join(total, "b").where("pairs <= total").drop("total"), "whole-buckets")
+    several = several.join(whole, "b", "left_anti")
+    buckets = dealt.drop("b").join(several, "key").withColumn("whole", F.lit(False))
+    return buckets.unionByName(undealt.drop("b").join(whole, "key").withColumn("whole", F.lit(True))).drop("b", "pairs")
+
+
+def _several_groups(members: DataFrame) -> DataFrame:
+    """(key, b, size, largest, pairs) of the buckets that hold several groups, with the pairs that comparing them makes."""
+    groups = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.any_value("b").alias("b"))
     several = groups.groupBy("key").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("groups")
+        F.any_value("b").alias("b"), F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("groups")
     )
-    several = several.where("groups > 1").select("key", "size", F.col("most.component").alias("largest"))
-    return dealt.join(several, "key")
+    pairs = (F.col("size") - F.col("most.n")) * F.col("size")
+    return several.where("groups > 1").select("key", "b", "size", F.col("most.component").alias("largest"), pairs.alias("pairs"))
