@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from vitrine.llm import (
 )
 from vitrine.llm.jobs import tokenizer_file, tokenizer_model
 from vitrine.llm.licence_texts import LICENCES
+from vitrine.llm.words import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, shard string, size string, n_tokens string, hashes string"
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
@@ -325,3 +327,9 @@ def licence_cover(text: str) -> dict[str, float]:
     coded = np.array([number.get(w, -1) for w in text.encode().translate(licence_scan.WORDS).decode().split()])
     cover = licence_scan._covers(coded, np.zeros(len(coded), int), automaton, lengths)[0]
     return {names[which]: share for which, share in sorted(cover.items(), key=lambda c: c[1])}
+
+
+def test_texts_are_handled_a_megabyte_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 20_000] * 40})
+    parts = list(slices(batch, "text"))
+    assert sum(part.num_rows for part in parts) == 40 and max(part.num_rows for part in parts) == 10

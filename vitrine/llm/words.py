@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 LOWER_AZ = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
