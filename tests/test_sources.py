@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def test_external_tables_and_counts(spark, scratch):
     assert counts == {"t": 30, "d": 30}
 
 
+def test_exports_can_be_compressed(spark, scratch):
+    rows = spark.createDataFrame([(1, "two\nlines"), (2, "")], "id int, name string")
+    text_files.write_csv(rows, scratch + "/csv", compression="gzip")
+    lake.write_parquet(rows, scratch + "/table")
+    assert list(Path(scratch, "csv").glob("*.csv.gz")) and list(Path(scratch, "table").glob("*.zstd.parquet"))
+    assert sorted(text_files.read_csv(spark, scratch + "/csv", rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_line_breaks_survive_delimited_text(spark, scratch):
     name = "two\nlines\r\nand a\ttab, \"quoted\""
     row = [None] * len(text_files.FLAT_COLUMNS)
