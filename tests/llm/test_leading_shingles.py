@@ -70,3 +70,41 @@ def test_remote_copies_of_one_text_are_compared_once(spark, monkeypatch):
         least = [min(least[j] for j in near) for near in linked]
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
     assert 0 < sum(compared) <= len(rows) ** 2
+
+
+def test_copies_just_beyond_the_threshold_are_not_paired_with_all_others(spark, monkeypatch):
+    """Made-up copies of one text: 120 with one word changed, 120 with six, which are near no other but share most of it with all."""
+    compared, beside = [], near_duplicates._beside_others
+
+    def counted(*args):
+        pairs = beside(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_beside_others", counted)
+    draw = random.Random(4)
+    text = [f"word{k}" for k in range(150)]
+    rows, expected = [(0, " ".join(text))], {0: 0}
+    for copy in range(1, 241):
+        changed = draw.sample(range(4, 146, 8), 1 if copy <= 120 else 6)
+        rows.append((copy, " ".join(f"copy{copy}at{k}" if k in changed else w for k, w in enumerate(text))))
+        expected[copy] = 0 if copy <= 120 else copy
+    # One word less than the original: near the original's copies without any word of its own.
+    rows.append((241, " ".join(text[:-1])))
+    expected[241] = 0
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_larger_copies_meet_smaller_ones_through_the_pivots_own_shingles(spark):
+    """Made-up chain: shortened copies of a text link it with longer ones that are not near the text itself."""
+    text = [f"word{k}" for k in range(200)]
+    rows = [(k, " ".join(text[: 200 - 5 * k])) for k in range(30)]
+    rows += [(100 + k, " ".join(text + [f"more{j}" for j in range(20 * k)])) for k in range(1, 6)]
+    sets = {i: {tuple(t.split()[k : k + 4]) for k in range(len(t.split()) - 3)} for i, t in rows}
+    least = {i: i for i in sets}
+    for _ in rows:
+        least = {i: min(least[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in sets}
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == least

@@ -42,7 +42,7 @@ PLANE_WORDS = (HASHES + 63) // 64
 MARGIN = 4.5
 #: Members compared with one copy of a pivot's text.
 PER_SALT = 100
-#: Members of a new bucket that are compared directly; four times as many after each further pivot.
+#: A new bucket is compared directly if that makes no more pairs than so many members do; four times as many after each further pivot.
 DIRECT = 128
 #: Bits that mark which documents may be candidates; the others' texts stay where they are.
 MARKS = 1 << 26
@@ -239,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         if not buckets.limit(1).count():
             break
         texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-left")
-        small = F.col("whole") | (F.col("size") <= direct)
+        small = F.col("whole") | (F.col("pairs") <= direct**2)
         beside = _beside_others(buckets.where(small), ranks)
         large, to_pivot = buckets.where(~small), None
         if large.limit(1).count():
@@ -303,7 +303,7 @@ def _beside_others(members: DataFrame, ranks: DataFrame) -> DataFrame:
     """The same columns for members outside a bucket's largest group, beside those of its other groups."""
     ranked = members.join(ranks.select("id", "bits"), "id")
     apart, others = ranked.where("component != largest").alias("x"), ranked.alias("y")
-    once = F.expr("y.component = y.largest or x.id < y.id")
+    once = F.expr("(y.component = y.largest or x.id < y.id) and (x.free or y.free)")
     return apart.join(others, F.expr("x.key = y.key and x.component != y.component") & once).select(
         "x.key", F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.bits").alias("a_bits"), F.col("y.bits").alias("b_bits"),
         F.lit(True).alias("apart"),
@@ -316,45 +316,58 @@ def _likely_pairs(beside: DataFrame, least: float) -> DataFrame:
 
 
 def _new_buckets(texts: DataFrame, to_pivot: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
-    """(key, id, component, size, largest, whole) of members that may yet be near another group of their bucket.
+    """(key, id, component, free, size, largest, pairs, whole) of members that may yet be near another group of their bucket.
 
     Members are dealt by pivot and leading shingle, and only buckets that hold
     several groups are kept.  All members beside a pivot stay one bucket
     (`whole`) where that makes fewer pairs.  A pivot is in none of its new buckets, so the next
     pivots rank below it.
+
+    Two members of different groups, of which one at least is not near the
+    pivot, can only be alike without a shingle that the pivot lacks if the other
+    is smaller than the pivot.  So in buckets of the pivot's own shingles only
+    pairs with such a member (`free`) count, and larger ones of the pivot's
+    group are in none.
     """
     heads = found.select(F.col("node").alias("b"), F.col("component").alias("head"))
     labels = found.select(F.col("node").alias("a"), "component")
     placed = to_pivot.select("key", "a", "b").join(labels, "a", "left").join(heads, "b", "left")
-    placed = stored(placed.withColumn("apart", F.coalesce("component", "a") != F.coalesce("head", "b")), "bucket-groups")
+    placed = placed.withColumn("component", F.coalesce("component", "a"))
+    placed = stored(placed.withColumn("apart", F.col("component") != F.coalesce("head", "b")), "bucket-groups")
     mixed = placed.where("apart").select("key").distinct()
-    pairs = stored(placed.join(mixed, "key", "left_semi").select("a", "b").distinct(), "mixed-buckets")
+    pairs = stored(placed.join(mixed, "key", "left_semi").select("a", "b", "component", "apart").distinct(), "mixed-buckets")
 
-    def leading(own: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray]:
-        return (leading_shingles(own, pivot, percent),)
+    def leading(own: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray, int, bool]:
+        lacking = len(own) - int(np.isin(own, pivot, assume_unique=True).sum())
+        return leading_shingles(own, pivot, percent), lacking, len(own) < len(pivot)
 
-    dealt = beside_pivots(texts, pairs, words, leading, "leading array<long>")
-    dealt = dealt.select(F.col("a"), "b", F.explode("leading").alias("shingle")).join(labels, "a", "left")
+    dealt = beside_pivots(texts, pairs.select("a", "b"), words, leading, "leading array<long>, lacking int, smaller boolean")
+    dealt = dealt.join(pairs, ["a", "b"])
+    places = F.when(F.col("smaller") | F.col("apart"), F.col("leading")).otherwise(F.slice("leading", F.lit(1), F.col("lacking")))
+    dealt = dealt.select("a", "b", "component", "lacking", "smaller", F.posexplode(places).alias("place", "shingle"))
     dealt = stored(
-        dealt.select(F.xxhash64("b", "shingle").alias("key"), "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("component")),
+        dealt.select(
+            F.xxhash64("b", "shingle").alias("key"), "b", F.col("a").alias("id"), "component",
+            (F.col("smaller") | (F.col("place") < F.col("lacking"))).alias("free"),
+        ),
         "leading-shingles",
     )
-    undealt = pairs.join(labels, "a", "left").select(
-        F.xxhash64("b").alias("key"), "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("component")
-    )
+    undealt = pairs.select(F.xxhash64("b").alias("key"), "b", F.col("a").alias("id"), "component", F.lit(True).alias("free"))
     several = stored(_several_groups(dealt), "shared-shingles")
     total = several.groupBy("b").agg(F.sum("pairs").alias("total"))
     whole = stored(_several_groups(undealt).join(total, "b").where("pairs <= total").drop("total"), "whole-buckets")
     several = several.join(whole, "b", "left_anti")
     buckets = dealt.drop("b").join(several, "key").withColumn("whole", F.lit(False))
-    return buckets.unionByName(undealt.drop("b").join(whole, "key").withColumn("whole", F.lit(True))).drop("b", "pairs")
+    return buckets.unionByName(undealt.drop("b").join(whole, "key").withColumn("whole", F.lit(True))).drop("b")
 
 
 def _several_groups(members: DataFrame) -> DataFrame:
     """(key, b, size, largest, pairs) of the buckets that hold several groups, with the pairs that comparing them makes."""
-    groups = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.any_value("b").alias("b"))
+    one = F.count(F.lit(1))
+    groups = members.groupBy("key", "component").agg(one.alias("n"), F.count_if("free").alias("free"), F.any_value("b").alias("b"))
     several = groups.groupBy("key").agg(
-        F.any_value("b").alias("b"), F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("groups")
+        F.any_value("b").alias("b"), F.sum("n").alias("size"), F.sum("free").alias("free"),
+        F.max(F.struct("n", "component")).alias("most"), one.alias("groups"),
     )
-    pairs = (F.col("size") - F.col("most.n")) * F.col("size")
-    return several.where("groups > 1").select("key", "b", "size", F.col("most.component").alias("largest"), pairs.alias("pairs"))
+    pairs = F.least(F.col("size") - F.col("most.n"), "free") * F.col("size")
+    return several.where("groups > 1 and free > 0").select("key", "b", "size", F.col("most.component").alias("largest"), pairs.alias("pairs"))
