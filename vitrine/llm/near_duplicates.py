@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitrine.llm.rows import NO_ID, row_keys
+from vitrine.llm.rows import NO_ID, ROW_KEYS, marked, row_keys
 from vitrine.llm.words import shingle_hashes, slices
 from vitrine.operators.graph import connected_components
 from vitrine.session import stored
@@ -44,8 +44,6 @@ MARGIN = 4.5
 PER_SALT = 100
 #: A new bucket is compared directly if that makes no more pairs than so many members do; four times as many after each further pivot.
 DIRECT = 128
-#: Bits that mark which documents may be candidates; the others' texts stay where they are.
-MARKS = 1 << 26
 
 _PARTS = np.random.default_rng(20_011)
 _FACTORS = _PARTS.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -221,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = stored(
         # Not a semi join, which Spark would move before the marks and deal out all texts for.
-        _marked(texts, ranks).join(ranks.select("id"), "id"),
+        marked(texts, ranks, ["id"]).where("marked").drop("marked").join(ranks.select("id"), "id"),
         "candidate-texts",
     )
     least = least_estimate(percent / 100)
@@ -262,27 +260,19 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     without any, all stay.  A row without a doc_id is kept only where no near
     copy has one; rows that repeat both id and text count once.
     """
-    keys = ["_id", "_text_hash"]
     rows = docs.select(F.struct("*").alias("row"), *row_keys(docs))
-    node = F.xxhash64(*keys)
+    node = F.xxhash64(*ROW_KEYS)
     groups = near_duplicate_groups(rows.select(node.alias("doc_id"), F.col("row.text").alias("text")), words, percent)
-    named = rows.select(node.alias("doc_id"), *keys).join(groups.select("doc_id", "component_id").distinct(), "doc_id")
-    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("_id") == NO_ID, *keys)).alias("first"))
-    first = stored(first.select("first._id", "first._text_hash"), "kept-documents")
-    return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("row.*")
-
-
-def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `id` is among the ids, and few others, without moving any row.
-
-    Sent to the tasks is one bit per hash of an id, MARKS at most, however many ids there are.
-    """
-    cell = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    part, place = F.bitmap_bucket_number(cell).alias("part"), F.bitmap_bit_position(cell)
-    marks = ids.groupBy(part).agg(F.bitmap_construct_agg(place).alias("marks"))
-    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.select("*", part).join(F.broadcast(marks), "part")
-    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+    named = rows.groupBy(*ROW_KEYS).agg(F.count(F.lit(1)).alias("n")).withColumn("doc_id", node)
+    named = stored(named.join(groups.select("doc_id", "component_id").distinct(), "doc_id"), "document-groups")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("_id") == NO_ID, *ROW_KEYS)).alias("first"))
+    first = first.select("first._id", "first._text_hash", F.lit(True).alias("first"))
+    named = named.join(first, ROW_KEYS, "left").withColumn("copy", F.col("first").isNull())
+    # All other rows are the only ones of their group and stay where they are.
+    several = stored(named.where("copy or n > 1").select(*ROW_KEYS, "copy"), "copies")
+    rows = marked(rows, several, ROW_KEYS)
+    kept = rows.where("marked").join(several, ROW_KEYS, "left").where("copy is null or not copy").dropDuplicates(ROW_KEYS)
+    return rows.where("not marked").select("row").union(kept.select("row")).select("row.*")
 
 
 def _beside_pivot(members: DataFrame, ranks: DataFrame) -> DataFrame:
